@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 from pricelab.functions.dates import whole_days_between, year_start
 from pricelab.functions.symbols import plain_symbol, vendor_key
-from pricelab.plans import calendar, matrix
+from pricelab.plans import calendar, matrix, splits
+from pricelab.plans import models as models_plan
+from pricelab.plans import specs as specs_plan
+from pricelab.operators.fitting import margin, predicted_class, score
+from pricelab import session
 from pricelab.schemas import BAR_COLUMNS
 from pricelab.settings import HORIZON, SECURITY, WINDOWS, feature_names
+from pricelab.operators import binning, categories, correlation, curves, regression, series
 from pricelab.sources import prices, tables
-from pricelab.operators import series
 
 
 def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,3 +153,370 @@ def elapsed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (req.withColumn("range_start", start).where(F.col("range_start").isNotNull())
             .select("fetch_id", "range_start",
                     whole_days_between(F.col("range_start"), F.col("requested_at")).alias("lag_days")))
+
+
+# --- feature screens on the default design matrix ------------------------------------
+
+TREND = "SPY_open_sma_5_rets_5"
+
+
+def _long_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = matrix.complete_rows(design_matrix(spark, tables_dir))
+    return matrix.unpivot_features(rows, feature_names(SECURITY, WINDOWS))
+
+
+def equal_frequency_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each feature value of each target in one of 20 equal-count bins by rank."""
+    binned = binning.equal_frequency_bins(_long_complete(spark, tables_dir), ("symbol", "feature"))
+    return binned.select("symbol", "feature", "date", "value", "bin")
+
+
+def _binned(spark, tables_dir):
+    return binning.equal_frequency_bins(_long_complete(spark, tables_dir), ("symbol", "feature"))
+
+
+def bin_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minimum, maximum and size of each equal-frequency bin."""
+    return binning.bin_stats(_binned(spark, tables_dir), ("symbol", "feature"))
+
+
+def bin_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label counts of each bin holding both classes."""
+    return binning.bin_class_counts(_binned(spark, tables_dir), ("symbol", "feature"))
+
+
+def woe_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight of evidence of each bin against the overall class ratio."""
+    return binning.woe_table(_binned(spark, tables_dir), ("symbol", "feature"))
+
+
+def woe_linear_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares line of weight of evidence on bin number per feature and target."""
+    keys = ("symbol", "feature")
+    return binning.woe_linear_fit(binning.woe_table(_binned(spark, tables_dir), keys), keys)
+
+
+def feature_linearity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """R-squared of the weight-of-evidence line for every feature of every target."""
+    return binning.feature_linearity(_binned(spark, tables_dir), ("symbol", "feature"))
+
+
+def approx_equal_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate upper bounds of 20 equal-frequency bins per feature and target."""
+    return binning.approx_bin_uppers(_long_complete(spark, tables_dir), ("symbol", "feature"))
+
+
+def feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of the 31 features per target, nulls dropped per pair."""
+    m = design_matrix(spark, tables_dir)
+    return correlation.pairwise_correlation(m, ["symbol"], feature_names(SECURITY, WINDOWS))
+
+
+def feature_roc_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ROC area of each default feature used alone as a score, per target."""
+    long = _long_complete(spark, tables_dir).withColumnRenamed("value", "score")
+    a = curves.curve_areas(long, ("symbol", "feature"))
+    return a.select("symbol", "feature", "roc_auc", (F.col("P") + F.col("N")).alias("n"),
+                    F.col("P").alias("positives"))
+
+
+# --- trend-rule evaluation per symbol ----------------------------------------------
+
+def _trend_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = matrix.complete_rows(design_matrix(spark, tables_dir))
+    return rows.select("symbol", F.col(TREND).alias("score"), "label",
+                       F.when(F.col(TREND) > 0, 1.0).otherwise(0.0).alias("prediction"))
+
+
+def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact ROC area of SPY's short trend as a score for the direction label, per symbol."""
+    return curves.curve_areas(_trend_scored(spark, tables_dir), ["symbol"]).select("symbol", "roc_auc")
+
+
+def pr_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact precision-recall area of the trend score, per symbol."""
+    return curves.curve_areas(_trend_scored(spark, tables_dir), ["symbol"]).select("symbol", "pr_auc")
+
+
+def roc_auc_binned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ROC area per symbol from a curve thinned to at most 1,000 points."""
+    return curves.thinned_roc_auc(_trend_scored(spark, tables_dir), ["symbol"])
+
+
+def threshold_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the trend score at every distinct threshold, highest first."""
+    t = curves.threshold_table(_trend_scored(spark, tables_dir), ["symbol"])
+    return t.orderBy("symbol", F.col("threshold").desc())
+
+
+def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy and class-weighted rates of the rule 'trend above zero means up', per symbol."""
+    r = curves.classification_rates(_trend_scored(spark, tables_dir), ["symbol"])
+    return r.select("symbol", "accuracy", "weighted_tpr", "weighted_fpr")
+
+
+def evaluation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All evaluation figures of the trend score per symbol, as metric and value rows."""
+    return curves.evaluation_metrics(_trend_scored(spark, tables_dir), ["symbol"])
+
+
+def table_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol, least squares of close on open with intercept and its full report."""
+    return regression.simple_regression(_clean_bars(spark, tables_dir), ["symbol"], "close", "open")
+
+
+# --- categories ------------------------------------------------------------------------
+
+def category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trading currencies indexed by descending frequency; null and unseen share the last index."""
+    inst = tables.load(spark, tables_dir, "instruments")
+    return categories.category_table(inst, "currency").select("value", "idx")
+
+
+def category_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-hot vectors of trading currencies, all zeros for null or unseen values."""
+    inst = tables.load(spark, tables_dir, "instruments")
+    return categories.category_table(inst, "currency").select("value", "vector")
+
+
+# --- model specs and splits -------------------------------------------------------------
+
+def _specs(spark, tables_dir):
+    return tables.load(spark, tables_dir, "model_specs")
+
+
+def model_spec_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model specs that cannot run, with the first rule each breaks."""
+    return specs_plan.invalid_specs(_specs(spark, tables_dir), _bars(spark, tables_dir))
+
+
+def feature_select(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid spec's selected feature names with their order."""
+    valid = specs_plan.valid_specs(_specs(spark, tables_dir), _bars(spark, tables_dir))
+    return specs_plan.feature_selection(valid)
+
+
+def _evaluate_rows(spark, tables_dir, complete=True, model_types=("logistic", "linear"), train_only=False):
+    valid = specs_plan.valid_specs(_specs(spark, tables_dir), _bars(spark, tables_dir), ("EVALUATE",), model_types)
+    ranges = splits.train_ranges(valid) if train_only else splits.train_test_ranges(valid)
+    return splits.split_rows(_clean_bars(spark, tables_dir), ranges, complete=complete)
+
+
+def time_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and test design rows of each valid evaluation spec, in long form."""
+    return splits.long_features(_evaluate_rows(spark, tables_dir)) \
+                 .select("spec_id", "split", "date", "label", "feature", "value")
+
+
+def class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per label in each split of each valid evaluation spec."""
+    rows = _evaluate_rows(spark, tables_dir)
+    return rows.groupBy("spec_id", "split", "label").agg(F.count(F.lit(1)).alias("n"))
+
+
+def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each split row's selected features as one array in declaration order."""
+    rows = splits.with_vectors(_evaluate_rows(spark, tables_dir))
+    return rows.select("spec_id", "split", "date", "label", "features")
+
+
+def prediction_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature rows for the days before each prediction date, from earlier history without labels."""
+    valid = specs_plan.valid_specs(_specs(spark, tables_dir), _bars(spark, tables_dir), ("PREDICT",))
+    rows = _prediction_rows(spark, tables_dir, valid)
+    return splits.long_features(rows, with_label=False).select("spec_id", "date", "feature", "value")
+
+
+def _prediction_rows(spark, tables_dir, valid):
+    ranges = splits.history_ranges(valid)
+    rows = splits.split_rows(_clean_bars(spark, tables_dir), ranges, label=False, complete=True)
+    return rows.where(F.col("date") >= F.date_sub(F.col("end"), F.col("h")))
+
+
+def selected_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairwise correlation of each valid evaluation spec's selected features on its train split."""
+    rows = _evaluate_rows(spark, tables_dir, complete=False, train_only=True)
+    gen = splits.generic_features()
+    pairs = correlation.pairwise_correlation(rows, ["spec_id"], gen)
+    sel = rows.select("spec_id", "security", "selected").distinct()
+    out = pairs.join(sel, "spec_id")
+    f1 = F.concat(F.col("security"), F.expr(f"substring(f1, {len(splits.GENERIC) + 1})"))
+    f2 = F.concat(F.col("security"), F.expr(f"substring(f2, {len(splits.GENERIC) + 1})"))
+    out = out.withColumns({"f1": f1, "f2": f2})
+    out = out.where(F.array_contains("selected", F.col("f1")) & F.array_contains("selected", F.col("f2")))
+    return out.select("spec_id", "f1", "f2", "correlation", "n")
+
+
+def woe_screen_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight-of-evidence linearity of all 31 features on each valid spec's training rows."""
+    rows = _evaluate_rows(spark, tables_dir, train_only=True)
+    long = splits.long_features(rows)
+    keys = ("spec_id", "feature")
+    return binning.feature_linearity(binning.equal_frequency_bins(long, keys), keys)
+
+
+def feature_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid logistic evaluation spec and selected feature: the single-feature model's
+    training covariance sign decides the score direction; ROC areas on train and test."""
+    rows = _evaluate_rows(spark, tables_dir, model_types=("logistic",))
+    long = splits.long_features(rows.select("spec_id", "split", "date", "security", "label", "selected",
+                                            *splits.generic_features()))
+    sel = rows.select("spec_id", "selected").distinct()
+    long = long.join(sel, "spec_id").where(F.array_contains("selected", F.col("feature"))).drop("selected")
+    cov = (long.where(F.col("split") == "train").groupBy("spec_id", "feature")
+           .agg(F.covar_pop("value", "label").alias("covariance")))
+    sign = F.signum(F.col("covariance"))
+    scored_ = long.join(cov, ["spec_id", "feature"]).withColumn("score", F.col("value") * sign)
+    areas = curves.curve_areas(scored_, ("spec_id", "feature", "split"))
+    areas = areas.join(cov, ["spec_id", "feature"]).withColumn(
+        "roc_auc", F.when(F.col("covariance") == 0, F.when(F.col("roc_auc").isNotNull(), F.lit(0.5)))
+                   .otherwise(F.col("roc_auc")))
+    wide = areas.groupBy("spec_id", "feature", "covariance").agg(
+        F.max(F.when(F.col("split") == "train", F.col("roc_auc"))).alias("train_roc_auc"),
+        F.max(F.when(F.col("split") == "test", F.col("roc_auc"))).alias("test_roc_auc"))
+    return cov.join(wide.drop("covariance"), ["spec_id", "feature"], "left") \
+              .select("spec_id", "feature", "covariance", "train_roc_auc", "test_roc_auc")
+
+
+# --- model runs -------------------------------------------------------------------------
+
+def _fitted(spark, tables_dir, processes=("EVALUATE",), model_types=("logistic", "linear")):
+    return models_plan.fitted_train_models(_specs(spark, tables_dir), _bars(spark, tables_dir),
+                                           processes, model_types)
+
+
+def logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coefficients of a logistic direction model fitted on each valid logistic spec's train split."""
+    _, m = _fitted(spark, tables_dir, ("EVALUATE", "TRAIN"), ("logistic",))
+    return models_plan.coefficient_rows(m).select("spec_id", "term", "coefficient", "n")
+
+
+def logistic_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test rows of each valid logistic evaluation spec scored by its train-split model."""
+    rows, m = _fitted(spark, tables_dir, model_types=("logistic",))
+    s = models_plan.scored(rows.where(F.col("split") == "test"), m)
+    return s.select("spec_id", "date", "label", F.col("score").alias("probability"), "prediction")
+
+
+def objective_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean training log-loss before and after each optimizer step of each logistic fit."""
+    _, m = _fitted(spark, tables_dir, model_types=("logistic",))
+    return m.select("spec_id", F.posexplode("loss_history").alias("iteration", "loss")) \
+            .select("spec_id", F.col("iteration").cast("int"), "loss")
+
+
+def training_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Areas, coefficients and label counts of each logistic evaluation spec's training fit."""
+    rows, m = _fitted(spark, tables_dir, model_types=("logistic",))
+    train = models_plan.scored(rows.where(F.col("split") == "train"), m)
+    areas = curves.curve_areas(train, ["spec_id"])
+    area_rows = areas.select("spec_id", F.col("roc_auc").cast("double"), F.col("pr_auc").cast("double"),
+                             F.col("N").cast("double").alias("label_0"), F.col("P").cast("double").alias("label_1")) \
+                     .unpivot(["spec_id"], ["roc_auc", "pr_auc", "label_0", "label_1"], "metric", "value")
+    coefs = models_plan.coefficient_rows(m).select(
+        "spec_id", F.when(F.col("term") == "intercept", F.lit("intercept"))
+                    .otherwise(F.concat(F.lit("coef_"), F.col("term"))).alias("metric"),
+        F.col("coefficient").alias("value"))
+    return area_rows.unionByName(coefs)
+
+
+def model_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each linear evaluation spec's coefficients paired with their feature names."""
+    _, m = _fitted(spark, tables_dir, model_types=("linear",))
+    return models_plan.coefficient_rows(m).select("spec_id", "term", "position", "coefficient")
+
+
+def linear_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test-split fit quality of least squares fitted on each linear evaluation spec's train split."""
+    rows, m = _fitted(spark, tables_dir, model_types=("linear",))
+    s = models_plan.scored(rows.where(F.col("split") == "test"), m)
+    return models_plan.regression_metrics(s, ["spec_id"]).select("spec_id", "r2", "mse", "rmse", "n")
+
+
+def regression_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training report of each linear evaluation spec: coefficients, t and p values, fit quality."""
+    _, m = _fitted(spark, tables_dir, model_types=("linear",))
+    terms = F.concat(F.col("terms"), F.array(F.lit("intercept")))
+    coefs = F.concat(F.col("coefficients"), F.array(F.col("intercept")))
+    z = m.select("spec_id", "r2", "mse", "n",
+                 F.posexplode(F.arrays_zip(terms.alias("term"), coefs.alias("coefficient"),
+                                           F.col("t_values").alias("t_value"),
+                                           F.col("p_values").alias("p_value"))).alias("_p", "_z"))
+    return z.select("spec_id", "_z.term", "_z.coefficient", "_z.t_value", "_z.p_value", "r2", "mse",
+                    F.sqrt("mse").alias("rmse"), "n")
+
+
+def evaluate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each valid evaluation spec, fit on train and report metrics on train and test."""
+    rows, m = _fitted(spark, tables_dir)
+    s = models_plan.scored(rows, m)
+    logistic = curves.evaluation_metrics(s.where(F.col("model_type") == "logistic"), ["spec_id", "split"])
+    lin = models_plan.regression_metrics(s.where(F.col("model_type") == "linear"), ["spec_id", "split"])
+    lin = lin.select("spec_id", "split", *[F.col(c).cast("double") for c in ("r2", "mse", "rmse", "n")]) \
+             .unpivot(["spec_id", "split"], ["r2", "mse", "rmse", "n"], "metric", "value")
+    return logistic.unionByName(lin)
+
+
+def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save each linear evaluation spec's model, load it back and score its test rows with both."""
+    rows, m = _fitted(spark, tables_dir, model_types=("linear",))
+    root = session.fresh_dir(spark, "roundtrip")
+    m = m.withColumn("model_path", F.concat(F.lit("spec-"), F.col("spec_id").cast("string")))
+    models_plan.save_models(m, root)
+    paths = [r.model_path for r in m.select("model_path").collect()]
+    loaded = models_plan.load_models(spark, root, paths)
+    test = rows.where(F.col("split") == "test")
+    before = models_plan.scored(test, m).select("spec_id", "date", F.col("score").alias("before"))
+    after = models_plan.scored(test, loaded).select("spec_id", "date", F.col("score").alias("after"))
+    return before.join(after, ["spec_id", "date"])
+
+
+def train_and_save(spark: SparkSession, tables_dir: str, models_root: str | None = None) -> DataFrame:
+    """Fit each valid training spec on its train split and store the model at its path."""
+    root = models_root or session.fresh_dir(spark, "models")
+    valid = specs_plan.valid_specs(_specs(spark, tables_dir), _bars(spark, tables_dir), ("TRAIN",))
+    ranges = splits.train_ranges(valid)
+    rows = models_plan.split_vectors(_bars(spark, tables_dir), ranges)
+    m = session.cut_lineage(models_plan.fit_specs(rows, ranges))
+    models_plan.save_models(m, root)
+    return models_plan.coefficient_rows(m.select("spec_id", "terms", "coefficients", "intercept", "n")) \
+        .join(m.select("spec_id", "model_path"), "spec_id") \
+        .select("spec_id", "model_path", "term", "coefficient")
+
+
+def final_training(spark: SparkSession, tables_dir: str, models_root: str | None = None) -> DataFrame:
+    """Fit each valid training spec on its whole final range, train start to test end, and store it."""
+    root = models_root or session.fresh_dir(spark, "models")
+    valid = specs_plan.valid_specs(_specs(spark, tables_dir), _bars(spark, tables_dir), ("TRAIN",))
+    valid = valid.where(F.col("test_to").isNotNull() & (F.col("train_from") < F.col("test_to")))
+    ranges = splits.final_ranges(valid)
+    rows = models_plan.split_vectors(_bars(spark, tables_dir), ranges)
+    m = session.cut_lineage(models_plan.fit_specs(rows, ranges))
+    models_plan.save_models(m, root)
+    return models_plan.coefficient_rows(m).select("spec_id", "term", "coefficient", "n")
+
+
+def batch_predict(spark: SparkSession, tables_dir: str, models_root: str) -> DataFrame:
+    """Score each valid prediction spec's recent feature rows with the model stored at its path."""
+    valid = specs_plan.valid_specs(_specs(spark, tables_dir), _bars(spark, tables_dir), ("PREDICT",))
+    paths = [r.model_path for r in valid.select("model_path").distinct().collect()]
+    stored = models_plan.load_models(spark, models_root, paths)
+    stored = stored.select(F.col("model_path").alias("_mp"), "model_type", F.col("selected_idx").alias("_idx"),
+                           "coefficients", "intercept")
+    rows = _prediction_rows(spark, tables_dir, valid).drop("model_type")
+    rows = rows.join(session.broadcast_if_small(stored), F.col("model_path") == F.col("_mp"))
+    rows = rows.withColumn("selected_idx", F.col("_idx"))
+    rows = splits.with_vectors(rows)
+    m = margin(F.col("coefficients"), F.col("intercept"), F.col("features"))
+    s = rows.withColumn("score", score(F.col("model_type"), m))
+    return s.select("spec_id", "date", "score", predicted_class(F.col("model_type"), F.col("score")).alias("prediction"))
+
+
+def pooled_logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One logistic model of direction on the 31 features over all target symbols pooled."""
+    names = feature_names(SECURITY, WINDOWS)
+    rows = matrix.complete_rows(design_matrix(spark, tables_dir)).select("label", *names)
+    model = models_plan.pooled_logistic(rows, names).stages[-1]
+    terms = names + ["intercept"]
+    values = [float(v) for v in model.coefficients.toArray()] + [float(model.intercept)]
+    return spark.createDataFrame(list(zip(terms, values)), "term string, coefficient double")
