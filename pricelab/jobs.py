@@ -7,18 +7,22 @@ defaults and can be passed by keyword.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelab.functions.dates import whole_days_between, year_start
 from pricelab.functions.symbols import plain_symbol, vendor_key
 from pricelab.plans import calendar, matrix, splits
+from pricelab.plans import ingest as ingest_plan
 from pricelab.plans import models as models_plan
+from pricelab.plans import storage
 from pricelab.plans import specs as specs_plan
 from pricelab.operators.fitting import margin, predicted_class, score
 from pricelab import session
-from pricelab.schemas import BAR_COLUMNS
-from pricelab.settings import HORIZON, SECURITY, WINDOWS, feature_names
+from pricelab.schemas import BAR_COLUMNS, PRICE_SCHEMA
+from pricelab.settings import FX_SUFFIX, HORIZON, SECURITY, WINDOWS, feature_names
 from pricelab.operators import binning, categories, correlation, curves, regression, series
 from pricelab.sources import prices, tables
 
@@ -520,3 +524,110 @@ def pooled_logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     terms = names + ["intercept"]
     values = [float(v) for v in model.coefficients.toArray()] + [float(model.intercept)]
     return spark.createDataFrame(list(zip(terms, values)), "term string, coefficient double")
+
+
+# --- ingest -------------------------------------------------------------------------------
+
+def _quotes(spark, tables_dir):
+    return tables.load(spark, tables_dir, "quote_fetches")
+
+
+def _requests(spark, tables_dir):
+    return tables.load(spark, tables_dir, "fetch_requests")
+
+
+def fetch_request_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch batches whose options are invalid, with the first rule each breaks."""
+    return ingest_plan.invalid_requests(_requests(spark, tables_dir))
+
+
+def quote_quarantine(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Every vendor row the ingest rejects, with the reason; written to a quarantine table."""
+    path = quarantine_path or session.fresh_dir(spark, "quarantine")
+    q = ingest_plan.quarantine(_quotes(spark, tables_dir), _requests(spark, tables_dir))
+    tables.write_table(q, path, mode="overwrite")
+    return spark.read.parquet(path)
+
+
+def quotes_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor rows in the bar schema, dropping those missing a date, price or volume."""
+    kept, _ = ingest_plan.clean_quotes(_quotes(spark, tables_dir))
+    return kept
+
+
+def quote_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars the vendor delivered with differing values across deliveries."""
+    acc = ingest_plan.accepted_quotes(_quotes(spark, tables_dir), _requests(spark, tables_dir))
+    return ingest_plan.revisions(acc)
+
+
+def fetch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fetch batch, requested and missing symbols and returned, out-of-range and rejected rows."""
+    return ingest_plan.fetch_audit(_requests(spark, tables_dir), _quotes(spark, tables_dir))
+
+
+def quotes_load_range(spark: SparkSession, tables_dir: str, stocks=("SPY",), fx_pairs=("AUDUSD", "EURUSD"),
+                      start="2020-01-01", end="2021-01-01") -> DataFrame:
+    """Daily bars for a symbol list over ``[start, end)`` from landed vendor responses."""
+    keys = [(s,) for s in stocks] + [(p + FX_SUFFIX,) for p in fx_pairs]
+    vk = spark.createDataFrame(keys, "vendor_symbol string")
+    return ingest_plan.load_from_quotes(_quotes(spark, tables_dir), vk, start, end)
+
+
+def quotes_load_day(spark: SparkSession, tables_dir: str, day="2021-03-15") -> DataFrame:
+    """Daily bars of all instruments for one day from landed vendor responses."""
+    d = prices.as_date(day)
+    vk = vendor_symbols(spark, tables_dir).select("vendor_symbol")
+    return ingest_plan.load_from_quotes(_quotes(spark, tables_dir), vk, d, d + dt.timedelta(days=1))
+
+
+def _candidates(spark, tables_dir, backfill_only=False):
+    quotes, requests = _quotes(spark, tables_dir), _requests(spark, tables_dir)
+    if backfill_only:
+        requests = requests.where(F.col("job") == "backfill")
+        quotes = quotes.join(requests.select("fetch_id"), "fetch_id", "left_semi")
+    return ingest_plan.latest_bars(ingest_plan.accepted_quotes(quotes, requests))
+
+
+def ingest_preview(spark: SparkSession, tables_dir: str, limit: int = 2000) -> DataFrame:
+    """The first bars, by symbol then date, that an ingest would add; nothing is written."""
+    new = ingest_plan.new_bars(_candidates(spark, tables_dir), _bars(spark, tables_dir))
+    return new.orderBy("symbol", "date").limit(limit)
+
+
+def prices_ingest(spark: SparkSession, tables_dir: str, table_path: str,
+                  quarantine_path: str | None = None) -> DataFrame:
+    """Merge accepted vendor bars into the price table at ``table_path``, adding only keys it lacks."""
+    quotes, requests = _quotes(spark, tables_dir), _requests(spark, tables_dir)
+    return ingest_plan.ingest(spark, quotes, requests, table_path, quarantine_path)
+
+
+def prices_backfill(spark: SparkSession, tables_dir: str, table_path: str) -> DataFrame:
+    """Load whole requested years into the price table at ``table_path`` from backfill batches only."""
+    ingest_plan.append_new_bars(spark, _candidates(spark, tables_dir, backfill_only=True), table_path)
+    return tables.read_table(spark, table_path, PRICE_SCHEMA)
+
+
+def price_history_dedup(spark: SparkSession, table_path: str) -> DataFrame:
+    """Repair the price table at ``table_path`` to one row per symbol and date."""
+    return ingest_plan.repair_price_table(spark, table_path)
+
+
+def table_write(spark: SparkSession, tables_dir: str, out_path: str | None = None,
+                mode: str = "overwrite") -> DataFrame:
+    """Write the stored bars partitioned by year to a folder and read them back by name."""
+    path = out_path or session.fresh_dir(spark, "prices")
+    tables.write_table(_bars(spark, tables_dir), path, mode=mode, partition_by=["year"])
+    return tables.read_table(spark, path, PRICE_SCHEMA)
+
+
+def design_matrix_save(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Build the design matrix (row counts checked first) and store it unpartitioned, replacing any copy."""
+    path = out_path or session.fresh_dir(spark, "design-matrix")
+    return storage.save_design_matrix(design_matrix(spark, tables_dir), path)
+
+
+def design_matrix_load(spark: SparkSession, saved_path: str, start="2019-01-01", end="2021-01-01") -> DataFrame:
+    """Saved design rows in ``[start, end)`` for symbols whose saved copy covers the range; a missing
+    copy gives no rows."""
+    return storage.load_design_matrix(spark, saved_path, start, end)
