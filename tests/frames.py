@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 PROJECT_TABLES = ["price_history", "quote_fetches", "fetch_requests", "model_specs", "instruments"]
@@ -35,6 +36,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
     if hasattr(v, "item") and not isinstance(v, (list, tuple)):
         try:
             return _norm(v.item())
