@@ -20,11 +20,15 @@ def dedup_bars(bars: DataFrame) -> DataFrame:
     """One bar per (symbol, date): among repeats keep the row that sorts first by
     open, high, low, close, volume.
 
+    Rows equal in all five values can still disagree on ``year``; the copy whose
+    year matches its date wins, since the year is the storage partition of the date.
+
     A hash aggregate on (symbol, date) combines repeats map-side and spreads a
     symbol's rows over many tasks, so a symbol holding most of the table does
     not land on one task; afterwards a symbol has at most one row per day.
     """
-    first = F.min(F.struct("open", "high", "low", "close", "volume", "year")).alias("_b")
+    misfiled = F.col("year") != F.year("date")
+    first = F.min(F.struct("open", "high", "low", "close", "volume", misfiled.alias("_bad"), "year")).alias("_b")
     return (bars.groupBy("symbol", "date").agg(first)
             .select(F.col("_b.year").alias("year"), "date", "symbol",
                     *[F.col(f"_b.{c}").alias(c) for c in ("open", "high", "low", "close", "volume")]))
