@@ -17,10 +17,12 @@ from pricelab.functions.symbols import plain_symbol, vendor_key
 from pricelab.plans import calendar, matrix, splits
 from pricelab.plans import ingest as ingest_plan
 from pricelab.plans import models as models_plan
+from pricelab.plans import runs
 from pricelab.plans import storage
 from pricelab.plans import specs as specs_plan
 from pricelab.operators.fitting import margin, predicted_class, score
 from pricelab import session
+from pricelab.streaming import quotes as stream_jobs
 from pricelab.schemas import BAR_COLUMNS, PRICE_SCHEMA
 from pricelab.settings import FX_SUFFIX, HORIZON, SECURITY, WINDOWS, feature_names
 from pricelab.operators import binning, categories, correlation, curves, regression, series
@@ -332,9 +334,7 @@ def prediction_input(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _prediction_rows(spark, tables_dir, valid):
-    ranges = splits.history_ranges(valid)
-    rows = splits.split_rows(_clean_bars(spark, tables_dir), ranges, label=False, complete=True)
-    return rows.where(F.col("date") >= F.date_sub(F.col("end"), F.col("h")))
+    return models_plan.prediction_rows(_bars(spark, tables_dir), valid)
 
 
 def selected_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -452,13 +452,7 @@ def regression_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def evaluate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each valid evaluation spec, fit on train and report metrics on train and test."""
-    rows, m = _fitted(spark, tables_dir)
-    s = models_plan.scored(rows, m)
-    logistic = curves.evaluation_metrics(s.where(F.col("model_type") == "logistic"), ["spec_id", "split"])
-    lin = models_plan.regression_metrics(s.where(F.col("model_type") == "linear"), ["spec_id", "split"])
-    lin = lin.select("spec_id", "split", *[F.col(c).cast("double") for c in ("r2", "mse", "rmse", "n")]) \
-             .unpivot(["spec_id", "split"], ["r2", "mse", "rmse", "n"], "metric", "value")
-    return logistic.unionByName(lin)
+    return models_plan.evaluate_specs(_specs(spark, tables_dir), _bars(spark, tables_dir))
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -478,42 +472,21 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_and_save(spark: SparkSession, tables_dir: str, models_root: str | None = None) -> DataFrame:
     """Fit each valid training spec on its train split and store the model at its path."""
     root = models_root or session.fresh_dir(spark, "models")
-    valid = specs_plan.valid_specs(_specs(spark, tables_dir), _bars(spark, tables_dir), ("TRAIN",))
-    ranges = splits.train_ranges(valid)
-    rows = models_plan.split_vectors(_bars(spark, tables_dir), ranges)
-    m = session.cut_lineage(models_plan.fit_specs(rows, ranges))
-    models_plan.save_models(m, root)
-    return models_plan.coefficient_rows(m.select("spec_id", "terms", "coefficients", "intercept", "n")) \
-        .join(m.select("spec_id", "model_path"), "spec_id") \
+    m = models_plan.train_specs(_specs(spark, tables_dir), _bars(spark, tables_dir), root)
+    return models_plan.coefficient_rows(m).join(m.select("spec_id", "model_path"), "spec_id") \
         .select("spec_id", "model_path", "term", "coefficient")
 
 
 def final_training(spark: SparkSession, tables_dir: str, models_root: str | None = None) -> DataFrame:
     """Fit each valid training spec on its whole final range, train start to test end, and store it."""
     root = models_root or session.fresh_dir(spark, "models")
-    valid = specs_plan.valid_specs(_specs(spark, tables_dir), _bars(spark, tables_dir), ("TRAIN",))
-    valid = valid.where(F.col("test_to").isNotNull() & (F.col("train_from") < F.col("test_to")))
-    ranges = splits.final_ranges(valid)
-    rows = models_plan.split_vectors(_bars(spark, tables_dir), ranges)
-    m = session.cut_lineage(models_plan.fit_specs(rows, ranges))
-    models_plan.save_models(m, root)
+    m = models_plan.train_specs(_specs(spark, tables_dir), _bars(spark, tables_dir), root, final=True)
     return models_plan.coefficient_rows(m).select("spec_id", "term", "coefficient", "n")
 
 
 def batch_predict(spark: SparkSession, tables_dir: str, models_root: str) -> DataFrame:
     """Score each valid prediction spec's recent feature rows with the model stored at its path."""
-    valid = specs_plan.valid_specs(_specs(spark, tables_dir), _bars(spark, tables_dir), ("PREDICT",))
-    paths = [r.model_path for r in valid.select("model_path").distinct().collect()]
-    stored = models_plan.load_models(spark, models_root, paths)
-    stored = stored.select(F.col("model_path").alias("_mp"), "model_type", F.col("selected_idx").alias("_idx"),
-                           "coefficients", "intercept")
-    rows = _prediction_rows(spark, tables_dir, valid).drop("model_type")
-    rows = rows.join(session.broadcast_if_small(stored), F.col("model_path") == F.col("_mp"))
-    rows = rows.withColumn("selected_idx", F.col("_idx"))
-    rows = splits.with_vectors(rows)
-    m = margin(F.col("coefficients"), F.col("intercept"), F.col("features"))
-    s = rows.withColumn("score", score(F.col("model_type"), m))
-    return s.select("spec_id", "date", "score", predicted_class(F.col("model_type"), F.col("score")).alias("prediction"))
+    return models_plan.predict_specs(_specs(spark, tables_dir), _bars(spark, tables_dir), models_root)
 
 
 def pooled_logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -631,3 +604,38 @@ def design_matrix_load(spark: SparkSession, saved_path: str, start="2019-01-01",
     """Saved design rows in ``[start, end)`` for symbols whose saved copy covers the range; a missing
     copy gives no rows."""
     return storage.load_design_matrix(spark, saved_path, start, end)
+
+
+# --- streams --------------------------------------------------------------------------------
+
+def quote_stream_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """Maintain the bar table from vendor response files read as a stream, upserting by symbol and date.
+
+    Progress is checkpointed under ``work_dir``; running again with the same
+    folder resumes where it stopped.
+    """
+    work = work_dir or session.fresh_dir(spark, "quote-stream")
+    stream = stream_jobs.quote_stream(spark, tables_dir, "quote_fetches*.parquet", files_per_batch)
+    q = stream_jobs.start_bar_upsert(stream, _requests(spark, tables_dir), f"{work}/checkpoint", f"{work}/changes")
+    q.awaitTermination()
+    return stream_jobs.upserted_bars(spark, f"{work}/changes")
+
+
+def late_quote_monitor(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                       files_per_batch: int | None = None) -> DataFrame:
+    """Streaming count of vendor rows per symbol and arrival day with the worst lateness."""
+    work = work_dir or session.fresh_dir(spark, "late-monitor")
+    stream = stream_jobs.quote_stream(spark, tables_dir, "quote_fetches*.parquet", files_per_batch)
+    q = stream_jobs.start_late_monitor(stream, f"{work}/checkpoint", f"{work}/changes")
+    q.awaitTermination()
+    return stream_jobs.monitor_table(spark, f"{work}/changes")
+
+
+def run_model_specs(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Run every model spec by its process and record its outcome; outputs go under ``out_root``.
+
+    Running again with the same ``out_root`` skips specs already done.
+    """
+    root = out_root or session.fresh_dir(spark, "spec-runs")
+    return runs.run_specs(spark, _specs(spark, tables_dir), _bars(spark, tables_dir), root)
