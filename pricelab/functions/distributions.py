@@ -11,7 +11,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -73,5 +73,9 @@ def t_p_value(t: Column, df: Column) -> Column:
 
     Evaluated in Arrow batches; it only runs on per-group summaries.
     """
+    from pricelab.session import ship_package
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_package(spark)
     p = F.pandas_udf(_p_values, "double")(t.cast("double"), df.cast("double"))
     return F.when(t.isNotNull() & (df > 0), F.nanvl(p, F.lit(None).cast("double")))

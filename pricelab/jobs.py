@@ -77,7 +77,7 @@ def calendar_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def direction_label(spark: SparkSession, tables_dir: str, start="2008-01-01",
                     end="2023-01-01", horizon: int = HORIZON) -> DataFrame:
     """Every symbol's bars in range labelled by the direction of the open ``horizon`` rows on."""
-    b = prices.in_range(_clean_bars(spark, tables_dir), start, end)
+    b = prices.clean_range(_bars(spark, tables_dir), start, end)
     return series.direction_label(b, horizon).select(*BAR_COLUMNS, "label")
 
 
@@ -111,9 +111,12 @@ def default_features(spark: SparkSession, tables_dir: str, security: str = SECUR
 
 
 def design_matrix(spark: SparkSession, tables_dir: str, security: str = SECURITY,
-                  horizon: int = HORIZON) -> DataFrame:
-    """Labelled bars with the 31 default features for every target symbol."""
-    return matrix.design_matrix(_bars(spark, tables_dir), security, horizon)
+                  horizon: int = HORIZON, start="2008-01-01", end="2023-01-01") -> DataFrame:
+    """Labelled bars with the 31 default features for every target symbol.
+
+    The rows are those of :func:`direction_label` over the same range.
+    """
+    return matrix.design_matrix(_bars(spark, tables_dir), security, horizon, start, end)
 
 
 def complete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -305,7 +308,7 @@ def feature_select(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _evaluate_rows(spark, tables_dir, complete=True, model_types=("logistic", "linear"), train_only=False):
     valid = specs_plan.valid_specs(_specs(spark, tables_dir), _bars(spark, tables_dir), ("EVALUATE",), model_types)
     ranges = splits.train_ranges(valid) if train_only else splits.train_test_ranges(valid)
-    return splits.split_rows(_clean_bars(spark, tables_dir), ranges, complete=complete)
+    return splits.split_rows(_bars(spark, tables_dir), ranges, complete=complete)
 
 
 def time_splits(spark: SparkSession, tables_dir: str) -> DataFrame:

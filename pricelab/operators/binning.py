@@ -29,7 +29,7 @@ def equal_frequency_bins(long: DataFrame, keys: Sequence[str], k: int = WOE_BINS
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     i = F.row_number().over(w) - 1
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    n = F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     out = long.withColumns({"_i": i, "_n": n})
     q = _int_div(F.col("_n"), F.lit(k))
     r = F.col("_n") - q * k

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelab.functions.distributions import t_two_sided_p
+from pricelab.session import ship_package
 
 FIT_SCHEMA = T.StructType([
     T.StructField("spec_id", T.LongType()),
@@ -143,6 +144,7 @@ def _fit_group(pdf: pd.DataFrame, max_iter: int) -> pd.DataFrame:
 
 def fit_per_group(rows: DataFrame, max_iter: int = 100) -> DataFrame:
     """Fit one model per ``spec_id`` from rows with ``model_type``, ``label`` and a ``features`` array."""
+    ship_package(rows.sparkSession)
     return (rows.select("spec_id", "model_type", "label", "features")
             .groupBy("spec_id").applyInPandas(lambda pdf: _fit_group(pdf, max_iter), FIT_SCHEMA))
 

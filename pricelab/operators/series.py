@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelab.functions.guarded import simple_return
-from pricelab.session import broadcast_if_small
+from pricelab.session import broadcast_within
 from pricelab.settings import WINDOWS
 
 
@@ -98,13 +98,15 @@ def security_features(df: DataFrame, base: str, windows: Iterable[int] = WINDOWS
 
 
 def attach_security_price(df: DataFrame, bars: DataFrame, security: str,
-                          price: str = "open", alias: str | None = None) -> DataFrame:
+                          price: str = "open", alias: str | None = None,
+                          max_days: int | None = None) -> DataFrame:
     """Left-join another symbol's price for the same date; a date it did not trade gives null.
 
     ``bars`` must hold at most one row per (symbol, date), so the join never
-    adds rows. The security's series has one row per trading day; it is
-    broadcast after a size check.
+    adds rows. The security's series then has at most one row per calendar day:
+    ``max_days`` (the length of the date range) bounds it, and it is broadcast
+    within that bound; with no bound its size is checked first.
     """
     alias = alias or f"{security}_{price}"
     sec = bars.where(F.col("symbol") == F.lit(security)).select("date", F.col(price).alias(alias))
-    return df.join(broadcast_if_small(sec), "date", "left")
+    return df.join(broadcast_within(sec, max_days), "date", "left")

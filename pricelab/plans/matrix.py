@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelab.functions.guarded import all_numbers
@@ -13,7 +13,7 @@ from pricelab.operators.series import (attach_security_price, finish_label, labe
 from pricelab.schemas import BAR_COLUMNS
 from pricelab.session import broadcast_if_small
 from pricelab.settings import HORIZON, SECURITY, WINDOWS, feature_names
-from pricelab.sources.prices import DateLike, dedup_bars, in_range
+from pricelab.sources.prices import DateLike, as_date, clean_range, dedup_bars, in_range
 
 
 class MatrixIntegrityError(AssertionError):
@@ -69,22 +69,36 @@ def design_matrix(bars: DataFrame, security: str = SECURITY, horizon: int = HORI
     compute label look-ahead, averages and returns over the target's rows, then
     drop each series' last ``horizon`` rows. Windows only look back, so dropping
     the tail changes no remaining value. Rows with null features are kept.
-    ``strict`` checks first that the join leaves row counts unchanged.
+
+    ``strict`` asserts inside the plan that the join left every target's row
+    count unchanged (and non-zero): the counts before and after are window
+    counts over the partitioning the features use anyway, so the check costs no
+    extra job, and a violation fails the job before anything is written.
     """
     windows = list(windows)
-    b = dedup_bars(bars) if deduplicate else bars
-    b = in_range(b, start, end)
-    if strict:
-        check_integrity(b, b, security)
+    b = clean_range(bars, start, end) if deduplicate else in_range(bars, start, end)
     base = f"{security}_open"
+    whole = Window.partitionBy("symbol")
     targets = b.where(F.col("symbol") != F.lit(security))
-    joined = attach_security_price(targets, b, security)
+    if strict:
+        targets = targets.withColumn("_base_n", F.count(F.lit(1)).over(whole))
+    joined = attach_security_price(targets, b, security, max_days=_span_days(start, end))
     labelled = joined.withColumns(label_columns("open", horizon))
     feats = security_features(labelled, base, windows)
+    if strict:
+        changed = F.count(F.lit(1)).over(whole) != F.col("_base_n")
+        msg = F.concat(F.lit(f"row count of "), F.col("symbol"), F.lit(f" changed when joining {security}"))
+        feats = feats.withColumn("_base_n", F.when(changed, F.raise_error(msg)).otherwise(F.col("_base_n")))
     out = finish_label(feats)
     return out.select(*BAR_COLUMNS, "label", *feature_names(security, windows))
 
 
+def _span_days(start: DateLike | None, end: DateLike | None) -> int | None:
+    if start is None or end is None:
+        return None
+    return max((as_date(end) - as_date(start)).days, 0)
+
+
 def complete_rows(matrix: DataFrame) -> DataFrame:
     """Rows with no null or NaN in any column, selected or not."""
     numeric = [f.name for f in matrix.schema.fields if f.dataType.typeName() in ("double", "float")]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelab.session import broadcast_if_small
+from pricelab.session import broadcast_if_small, cut_lineage
 from pricelab.settings import HORIZON, WINDOWS, feature_names
 
 PROCESSES = ("EVALUATE", "TRAIN", "PREDICT")
@@ -36,7 +36,7 @@ def spec_problems(specs: DataFrame, bars: DataFrame) -> DataFrame:
     Rules in order: bad_process, bad_model_type, missing_dates, bad_range,
     bad_horizon, unknown_feature, unknown_symbol, missing_model.
     """
-    symbols = bars.select(F.col("symbol").alias("_sym")).distinct()
+    symbols = cut_lineage(bars.select(F.col("symbol").alias("_sym")).distinct())
     sym = broadcast_if_small(symbols)
     s = (specs.join(sym.withColumnRenamed("_sym", "_t"), F.col("target") == F.col("_t"), "left")
          .join(sym.withColumnRenamed("_sym", "_s"), F.col("security") == F.col("_s"), "left"))

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pricelab.functions.guarded import all_numbers
 from pricelab.operators.series import finish_label, label_columns, security_features
 from pricelab.plans.specs import horizon_of, with_selection
-from pricelab.session import broadcast_if_small
+from pricelab.session import broadcast_within, cut_lineage
 from pricelab.settings import WINDOWS, feature_names
+from pricelab.sources.prices import dedup_bars, in_range
 
 GENERIC = "sec"
 KEYS = ("spec_id", "split")
@@ -61,29 +62,58 @@ def history_ranges(specs: DataFrame) -> DataFrame:
     return _ranges(specs, "history", F.lit(None).cast("date"), F.col("prediction_date"))
 
 
-def split_rows(bars: DataFrame, ranges: DataFrame, label: bool = True, complete: bool = True,
+class Prepared:
+    """Split ranges materialised once, with a one-row summary of them."""
+
+    def __init__(self, ranges: DataFrame):
+        self.df = cut_lineage(ranges.select(*RANGE_COLUMNS))
+        self.info = self.df.agg(F.collect_set("h").alias("hs"), F.count(F.lit(1)).alias("n"),
+                                F.count_distinct("security").alias("secs"),
+                                F.min("start").alias("lo"), F.max("end").alias("hi"),
+                                F.count_if(F.col("start").isNull()).alias("open_starts")).first()
+
+    def __getattr__(self, name):
+        return getattr(self.df, name)
+
+
+def prepare(ranges) -> Prepared:
+    """Materialise split ranges in the checkpoint folder so spec validation runs once."""
+    return ranges if isinstance(ranges, Prepared) else Prepared(ranges)
+
+
+def split_rows(bars: DataFrame, ranges, label: bool = True, complete: bool = True,
                windows: Iterable[int] = WINDOWS) -> DataFrame:
     """Rows of each split with generic feature columns and, optionally, the direction label.
 
-    ``bars`` holds one row per (symbol, date). ``complete`` drops rows with a
+    ``bars`` is the stored table. Only the symbols the splits name and the
+    years they span are read and deduplicated. ``complete`` drops rows with a
     null or NaN feature after labelling.
     """
     windows = list(windows)
-    r = broadcast_if_small(ranges.select(*RANGE_COLUMNS))
+    prepared = prepare(ranges)
+    ranges, info = prepared.df, prepared.info
+    r = broadcast_within(ranges, info.n)
+    names = (ranges.select(F.col("target").alias("_sym"))
+             .unionByName(ranges.select(F.col("security").alias("_sym"))).distinct())
+    needed = bars.join(broadcast_within(names, 2 * info.n), bars["symbol"] == F.col("_sym"), "left_semi")
+    bars = dedup_bars(in_range(needed, None if info.open_starts else info.lo, info.hi, year_slack=1))
     b = bars.select("symbol", "date", "open")
     in_split = ((b["symbol"] == r["target"]) & (r["start"].isNull() | (b["date"] >= r["start"]))
                 & (b["date"] < r["end"]))
     rows = b.join(r, in_split).drop("symbol")
     secs = ranges.select(F.col("security").alias("_sec")).distinct()
-    sec_bars = (bars.join(broadcast_if_small(secs), bars["symbol"] == F.col("_sec"), "left_semi")
+    sec_bars = (bars.join(broadcast_within(secs, info.n), bars["symbol"] == F.col("_sec"), "left_semi")
                 .select(F.col("symbol").alias("_sec"), F.col("date").alias("_sec_date"),
                         F.col("open").alias(f"{GENERIC}_open")))
-    sec_bars = broadcast_if_small(sec_bars)
+    # One row per security and day: the ranges' calendar span bounds the side.
+    bound = None
+    if info.n and not info.open_starts and info.lo is not None and info.hi is not None:
+        bound = info.secs * max((info.hi - info.lo).days, 0)
+    sec_bars = broadcast_within(sec_bars, bound)
     rows = rows.join(sec_bars, (rows["security"] == sec_bars["_sec"]) & (rows["date"] == sec_bars["_sec_date"]),
                      "left").drop("_sec", "_sec_date")
     if label:
-        horizons = [row[0] for row in ranges.select("h").distinct().collect()]
-        rows = rows.withColumns(label_columns("open", F.col("h"), KEYS, horizons=horizons))
+        rows = rows.withColumns(label_columns("open", F.col("h"), KEYS, horizons=list(info.hs)))
     rows = security_features(rows, f"{GENERIC}_open", windows, KEYS)
     if label:
         rows = finish_label(rows)
@@ -104,5 +134,6 @@ def long_features(rows: DataFrame, with_label: bool = True, windows: Iterable[in
 
 def with_vectors(rows: DataFrame, windows: Iterable[int] = WINDOWS) -> DataFrame:
     """Add ``features``: the spec's selected features in declaration order, as an array."""
-    allf = F.array(*[F.col(c) for c in generic_features(windows)])
-    return rows.withColumn("features", F.transform("selected_idx", lambda i: F.element_at(allf, i + 1)))
+    rows = rows.withColumn("_all", F.array(*[F.col(c) for c in generic_features(windows)]))
+    return rows.withColumn("features", F.transform("selected_idx", lambda i: F.element_at(F.col("_all"), i + 1))) \
+               .drop("_all")

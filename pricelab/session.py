@@ -7,8 +7,11 @@ no such setting gets a folder of its own.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from pricelab.settings import BROADCAST_MAX_ROWS
 
 _LOCAL_DIRS: dict[str, str] = {}
+_SHIPPED: set[str] = set()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -45,6 +49,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def broadcast_within(df: DataFrame, bound_rows: int | None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast ``df`` when a known upper bound on its rows is within ``max_rows``;
+    with no bound, fall back to counting it (see :func:`broadcast_if_small`)."""
+    if bound_rows is None:
+        return broadcast_if_small(df, max_rows)
+    return F.broadcast(df) if bound_rows <= max_rows else df
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
 
@@ -54,3 +66,23 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers, once per application.
+
+    Stages that run Python on executors (grouped fits, partial moments,
+    p-values) unpickle functions by module name, so the workers need the
+    package; this does what ``--py-files`` does for a submitted job.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg = Path(__file__).resolve().parent
+    archive = os.path.join(tempfile.mkdtemp(prefix="pricelab-pyfiles-"), "pricelab.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(pkg.rglob("*")):
+            if path.is_file() and "__pycache__" not in path.parts:
+                zf.write(path, str(path.relative_to(pkg.parent)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -35,26 +35,37 @@ def dedup_bars(bars: DataFrame) -> DataFrame:
 
 
 def in_range(df: DataFrame, start: DateLike | None, end: DateLike | None,
-             date_col: str = "date", year_col: str | None = "year") -> DataFrame:
+             date_col: str = "date", year_col: str | None = "year", year_slack: int = 0) -> DataFrame:
     """Rows with ``start <= date < end``; either bound may be open.
 
     On a year-partitioned table the added year bounds prune whole partitions,
-    which a date predicate alone does not.
+    which a date predicate alone does not. ``year_slack`` widens the year
+    bounds, so copies filed under a neighbouring year are still read.
     """
     cond = F.lit(True)
     if start is not None:
         s = as_date(start)
         cond = cond & (F.col(date_col) >= F.lit(s))
         if year_col:
-            cond = cond & (F.col(year_col) >= F.lit(s.year))
+            cond = cond & (F.col(year_col) >= F.lit(s.year - year_slack))
     if end is not None:
         e = as_date(end)
         cond = cond & (F.col(date_col) < F.lit(e))
         if year_col:
-            cond = cond & (F.col(year_col) <= F.lit((e - dt.timedelta(days=1)).year))
+            cond = cond & (F.col(year_col) <= F.lit((e - dt.timedelta(days=1)).year + year_slack))
     return df.where(cond)
 
 
+def clean_range(bars: DataFrame, start: DateLike | None, end: DateLike | None) -> DataFrame:
+    """Deduplicated bars in ``[start, end)``.
+
+    The range is applied to the stored rows before deduplication, so a
+    year-partitioned table is pruned to the years the range needs (plus one on
+    each side for misfiled copies).
+    """
+    return dedup_bars(in_range(bars, start, end, year_slack=1))
+
+
 def symbol_series(bars: DataFrame, symbol: str, start: DateLike | None = None,
                   end: DateLike | None = None, price: str = "open",
                   alias: str | None = None) -> DataFrame:
