@@ -387,14 +387,14 @@ def feature_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- model runs -------------------------------------------------------------------------
 
-def _fitted(spark, tables_dir, processes=("EVALUATE",), model_types=("logistic", "linear")):
+def _fitted(spark, tables_dir, processes=("EVALUATE",), model_types=("logistic", "linear"), train_only=False):
     return models_plan.fitted_train_models(_specs(spark, tables_dir), _bars(spark, tables_dir),
-                                           processes, model_types)
+                                           processes, model_types, train_only)
 
 
 def logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficients of a logistic direction model fitted on each valid logistic spec's train split."""
-    _, m = _fitted(spark, tables_dir, ("EVALUATE", "TRAIN"), ("logistic",))
+    _, m = _fitted(spark, tables_dir, ("EVALUATE", "TRAIN"), ("logistic",), train_only=True)
     return models_plan.coefficient_rows(m).select("spec_id", "term", "coefficient", "n")
 
 
@@ -407,7 +407,7 @@ def logistic_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def objective_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean training log-loss before and after each optimizer step of each logistic fit."""
-    _, m = _fitted(spark, tables_dir, model_types=("logistic",))
+    _, m = _fitted(spark, tables_dir, model_types=("logistic",), train_only=True)
     return m.select("spec_id", F.posexplode("loss_history").alias("iteration", "loss")) \
             .select("spec_id", F.col("iteration").cast("int"), "loss")
 
@@ -429,7 +429,7 @@ def training_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each linear evaluation spec's coefficients paired with their feature names."""
-    _, m = _fitted(spark, tables_dir, model_types=("linear",))
+    _, m = _fitted(spark, tables_dir, model_types=("linear",), train_only=True)
     return models_plan.coefficient_rows(m).select("spec_id", "term", "position", "coefficient")
 
 
@@ -442,7 +442,7 @@ def linear_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def regression_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training report of each linear evaluation spec: coefficients, t and p values, fit quality."""
-    _, m = _fitted(spark, tables_dir, model_types=("linear",))
+    _, m = _fitted(spark, tables_dir, model_types=("linear",), train_only=True)
     terms = F.concat(F.col("terms"), F.array(F.lit("intercept")))
     coefs = F.concat(F.col("coefficients"), F.array(F.col("intercept")))
     z = m.select("spec_id", "r2", "mse", "n",
@@ -573,9 +573,13 @@ def ingest_preview(spark: SparkSession, tables_dir: str, limit: int = 2000) -> D
 
 def prices_ingest(spark: SparkSession, tables_dir: str, table_path: str,
                   quarantine_path: str | None = None) -> DataFrame:
-    """Merge accepted vendor bars into the price table at ``table_path``, adding only keys it lacks."""
+    """Merge accepted vendor bars into the price table at ``table_path``, adding only keys it lacks.
+
+    Rejected vendor rows are written to ``quarantine_path`` (a new folder when not given).
+    """
     quotes, requests = _quotes(spark, tables_dir), _requests(spark, tables_dir)
-    return ingest_plan.ingest(spark, quotes, requests, table_path, quarantine_path)
+    quarantine = quarantine_path or session.fresh_dir(spark, "quarantine")
+    return ingest_plan.ingest(spark, quotes, requests, table_path, quarantine)
 
 
 def prices_backfill(spark: SparkSession, tables_dir: str, table_path: str) -> DataFrame:
