@@ -86,9 +86,11 @@ def design_matrix(bars: DataFrame, security: str = SECURITY, horizon: int = HORI
     labelled = joined.withColumns(label_columns("open", horizon))
     feats = security_features(labelled, base, windows)
     if strict:
-        changed = F.count(F.lit(1)).over(whole) != F.col("_base_n")
-        msg = F.concat(F.lit(f"row count of "), F.col("symbol"), F.lit(f" changed when joining {security}"))
-        feats = feats.withColumn("_base_n", F.when(changed, F.raise_error(msg)).otherwise(F.col("_base_n")))
+        feats = feats.withColumn("_joined_n", F.count(F.lit(1)).over(whole))
+        msg = F.concat(F.lit("row count of "), F.col("symbol"), F.lit(f" changed when joining {security}"))
+        # A filter predicate, unlike an unused column, is never pruned away.
+        ok = F.when(F.col("_joined_n") != F.col("_base_n"), F.raise_error(msg)).otherwise(F.lit(True))
+        feats = feats.where(ok.cast("boolean"))
     out = finish_label(feats)
     return out.select(*BAR_COLUMNS, "label", *feature_names(security, windows))
 

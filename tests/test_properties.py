@@ -46,3 +46,12 @@ def test_dedup_is_idempotent(spark):
     once = dedup_bars(b).toPandas()
     twice = dedup_bars(dedup_bars(b)).toPandas()
     assert same_rows(once, twice, rel=0, abs_=0) is None
+
+
+def test_matrix_rejects_a_join_that_adds_rows(spark):
+    import pytest
+    b = _bars(spark)
+    spy_twice = b.where(F.col("symbol") == "SPY").limit(5)
+    with pytest.raises(Exception, match="changed when joining SPY"):
+        matrix.design_matrix(b.unionByName(spy_twice), deduplicate=False).count()
+    assert matrix.design_matrix(b.unionByName(spy_twice)).count() == matrix.design_matrix(b).count()
