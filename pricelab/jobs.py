@@ -646,3 +646,45 @@ def run_model_specs(spark: SparkSession, tables_dir: str, out_root: str | None =
     """
     root = out_root or session.fresh_dir(spark, "spec-runs")
     return runs.run_specs(spark, _specs(spark, tables_dir), _bars(spark, tables_dir), root)
+
+
+# --- data-quality and labelling reports -----------------------------------------------------
+
+BAR_FIELDS = ["open", "high", "low", "close", "volume"]
+
+
+def stored_vs_vendor_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored bars whose values differ from the latest accepted vendor delivery of the same key.
+
+    One row per (symbol, date, field) that differs, with both values, so the
+    bars needing a correction load can be listed. Both sides are already keyed
+    by (symbol, date), so the join reuses their partitioning.
+    """
+    stored = _clean_bars(spark, tables_dir)
+    vendor = _candidates(spark, tables_dir)
+    s = stored.select("symbol", "date", *[F.col(c).cast("double").alias(f"s_{c}") for c in BAR_FIELDS])
+    v = vendor.select("symbol", "date", *[F.col(c).cast("double").alias(f"v_{c}") for c in BAR_FIELDS])
+    pairs = F.array(*[F.struct(F.lit(c).alias("field"), F.col(f"s_{c}").alias("stored"), F.col(f"v_{c}").alias("vendor"))
+                      for c in BAR_FIELDS])
+    both = s.join(v, ["symbol", "date"]).select("symbol", "date", F.explode(pairs).alias("_p"))
+    return both.select("symbol", "date", "_p.field", "_p.stored", "_p.vendor") \
+               .where(~F.col("stored").eqNullSafe(F.col("vendor")))
+
+
+def label_balance_by_horizon(spark: SparkSession, tables_dir: str, horizons=(5, 10, 14, 20, 30),
+                             start="2008-01-01", end="2023-01-01") -> DataFrame:
+    """Per symbol and horizon, how many bars have a bar that many rows ahead and how often it opened higher.
+
+    All horizons come from one sorted pass per symbol.
+    """
+    b = prices.clean_range(_bars(spark, tables_dir), start, end).select("symbol", "date", "open")
+    w = series.series_window()
+    cols = {f"_up{h}": F.when(F.lead(F.lit(True), h).over(w).isNotNull(),
+                              F.when(F.lead("open", h).over(w) > F.col("open"), 1).otherwise(0)) for h in horizons}
+    wide = b.withColumns(cols)
+    long = wide.select("symbol", F.explode(F.array(*[F.struct(F.lit(h).alias("horizon"), F.col(f"_up{h}").alias("up"))
+                                                     for h in horizons])).alias("_h"))
+    long = long.select("symbol", "_h.horizon", "_h.up").where(F.col("up").isNotNull())
+    return (long.groupBy("symbol", "horizon")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("up").cast("bigint").alias("ups"))
+            .withColumn("up_rate", F.col("ups") / F.col("n")))

@@ -25,12 +25,12 @@ spec_reasons AS (
   FROM first_pass f
 ),
 valid AS (SELECT * EXCLUDE (reason) FROM spec_reasons WHERE reason IS NULL),
-declared AS (
-  SELECT unnest(['_open', '_open_sma_3', '_open_sma_5', '_open_sma_10', '_open_sma_15', '_open_sma_20', '_open_sma_3_rets_3', '_open_sma_3_rets_5', '_open_sma_3_rets_10', '_open_sma_3_rets_15', '_open_sma_3_rets_20', '_open_sma_5_rets_3', '_open_sma_5_rets_5', '_open_sma_5_rets_10', '_open_sma_5_rets_15', '_open_sma_5_rets_20', '_open_sma_10_rets_3', '_open_sma_10_rets_5', '_open_sma_10_rets_10', '_open_sma_10_rets_15', '_open_sma_10_rets_20', '_open_sma_15_rets_3', '_open_sma_15_rets_5', '_open_sma_15_rets_10', '_open_sma_15_rets_15', '_open_sma_15_rets_20', '_open_sma_20_rets_3', '_open_sma_20_rets_5', '_open_sma_20_rets_10', '_open_sma_20_rets_15', '_open_sma_20_rets_20']) AS suffix, unnest(range(1, 32)) AS pos
-),
 selection AS (
-  SELECT v.spec_id, v.security || d.suffix AS feature, d.suffix, d.pos,
-         CAST(row_number() OVER (PARTITION BY v.spec_id ORDER BY d.pos) AS INTEGER) AS ordinal
-  FROM valid v, declared d
-  WHERE len(v.features) = 0 OR list_contains(v.features, v.security || d.suffix)
-)
+  SELECT spec_id, security || suffix AS feature, suffix, pos,
+         CAST(row_number() OVER (PARTITION BY spec_id ORDER BY pos) AS INTEGER) AS ordinal
+  FROM (SELECT spec_id, security, features,
+               unnest(['_open', '_open_sma_3', '_open_sma_5', '_open_sma_10', '_open_sma_15', '_open_sma_20', '_open_sma_3_rets_3', '_open_sma_3_rets_5', '_open_sma_3_rets_10', '_open_sma_3_rets_15', '_open_sma_3_rets_20', '_open_sma_5_rets_3', '_open_sma_5_rets_5', '_open_sma_5_rets_10', '_open_sma_5_rets_15', '_open_sma_5_rets_20', '_open_sma_10_rets_3', '_open_sma_10_rets_5', '_open_sma_10_rets_10', '_open_sma_10_rets_15', '_open_sma_10_rets_20', '_open_sma_15_rets_3', '_open_sma_15_rets_5', '_open_sma_15_rets_10', '_open_sma_15_rets_15', '_open_sma_15_rets_20', '_open_sma_20_rets_3', '_open_sma_20_rets_5', '_open_sma_20_rets_10', '_open_sma_20_rets_15', '_open_sma_20_rets_20']) AS suffix,
+               unnest(range(1, 32)) AS pos
+        FROM valid)
+  WHERE len(features) = 0 OR list_contains(features, security || suffix)
+)
\ No newline at end of file
