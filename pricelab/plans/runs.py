@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pricelab.plans import models as models_plan
 from pricelab.plans.specs import spec_problems
+from pricelab.session import cut_lineage
 from pricelab.sources.tables import path_exists, write_table
 
 LEDGER_SCHEMA = "spec_id bigint, outcome string, reason string"
@@ -36,18 +37,23 @@ def run_specs(spark: SparkSession, specs: DataFrame, bars: DataFrame, out_root:
     """Run all specs; one row per spec: spec_id, process, outcome ('done' or 'invalid'), reason."""
     root = out_root.rstrip("/")
     ledger_path = f"{root}/ledger"
-    problems = spec_problems(specs, bars).select("spec_id", "process", "reason")
+    checked = cut_lineage(spec_problems(specs, bars))
+    valid = checked.where(F.col("reason").isNull()).drop("reason")
+    problems = checked.select("spec_id", "process", "reason")
     pending = problems.join(_ledger(spark, ledger_path).select("spec_id"), "spec_id", "left_anti")
     pending = pending.collect()
     invalid = [(r.spec_id, "invalid", r.reason) for r in pending if r.reason is not None]
     if invalid:
         write_table(spark.createDataFrame(invalid, LEDGER_SCHEMA), ledger_path, mode="append")
-    jobs = [("EVALUATE", "evaluate_model", lambda only: models_plan.evaluate_specs(specs, bars, only)),
+    def of(process, only):
+        return valid.where(F.col("process") == process).join(only, "spec_id", "left_semi")
+
+    jobs = [("EVALUATE", "evaluate_model", lambda only: models_plan.evaluate_valid(of("EVALUATE", only), bars)),
             ("TRAIN", "train_and_save",
              lambda only: models_plan.coefficient_rows(
-                 models_plan.train_specs(specs, bars, f"{root}/models", only=only))),
+                 models_plan.train_valid(of("TRAIN", only), bars, f"{root}/models"))),
             ("PREDICT", "batch_predict",
-             lambda only: models_plan.predict_specs(specs, bars, f"{root}/models", only))]
+             lambda only: models_plan.predict_valid(of("PREDICT", only), bars, f"{root}/models"))]
     for process, name, run in jobs:
         ids = [r.spec_id for r in pending if r.reason is None and r.process == process]
         if not ids:

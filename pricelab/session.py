@@ -7,7 +7,7 @@ no such setting gets a folder of its own.
 
 from __future__ import annotations
 
-import os
+import io
 import tempfile
 import uuid
 import zipfile
@@ -73,16 +73,25 @@ def ship_package(spark: SparkSession) -> None:
 
     Stages that run Python on executors (grouped fits, partial moments,
     p-values) unpickle functions by module name, so the workers need the
-    package; this does what ``--py-files`` does for a submitted job.
+    package; this does what ``--py-files`` does for a submitted job. The
+    archive is built in memory and stored in the shared folder.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     pkg = Path(__file__).resolve().parent
-    archive = os.path.join(tempfile.mkdtemp(prefix="pricelab-pyfiles-"), "pricelab.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for path in sorted(pkg.rglob("*")):
             if path.is_file() and "__pycache__" not in path.parts:
                 zf.write(path, str(path.relative_to(pkg.parent)))
-    sc.addPyFile(archive)
+    target = f"{fresh_dir(spark, 'pyfiles')}/pricelab.zip"
+    jvm = sc._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(target)
+    out = jpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(jpath, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)

@@ -46,6 +46,8 @@ def _norm(v):
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc)
         v = v.replace(tzinfo=None)
         return v.date() if v.time() == dt.time(0) else v
     if hasattr(v, "tolist"):
