@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelab.session import broadcast_if_small, cut_lineage
+from pricelab.session import broadcast_within, cut_lineage
 from pricelab.settings import HORIZON, WINDOWS, feature_names
 
 PROCESSES = ("EVALUATE", "TRAIN", "PREDICT")
@@ -36,8 +36,15 @@ def spec_problems(specs: DataFrame, bars: DataFrame) -> DataFrame:
     Rules in order: bad_process, bad_model_type, missing_dates, bad_range,
     bad_horizon, unknown_feature, unknown_symbol, missing_model.
     """
-    symbols = cut_lineage(bars.select(F.col("symbol").alias("_sym")).distinct())
-    sym = broadcast_if_small(symbols)
+    specs = cut_lineage(specs)
+    n_specs = specs.count()
+    named = (specs.select(F.col("target").alias("_name"))
+             .unionByName(specs.select(F.col("security").alias("_name"))).distinct())
+    # Only symbols the specs name are looked up, so the result has at most two per spec.
+    present = (bars.select(F.col("symbol").alias("_sym"))
+               .join(broadcast_within(named, 2 * n_specs), F.col("_sym") == F.col("_name"), "left_semi")
+               .distinct())
+    sym = broadcast_within(cut_lineage(present), 2 * n_specs)
     s = (specs.join(sym.withColumnRenamed("_sym", "_t"), F.col("target") == F.col("_t"), "left")
          .join(sym.withColumnRenamed("_sym", "_s"), F.col("security") == F.col("_s"), "left"))
     p = F.col("process")
@@ -61,7 +68,7 @@ def spec_problems(specs: DataFrame, bars: DataFrame) -> DataFrame:
     s = s.withColumn("reason", reason).drop("_t", "_s")
     trained = (s.where((F.col("process") == "TRAIN") & F.col("reason").isNull() & F.col("model_path").isNotNull())
                .select(F.col("model_path").alias("_mp")).distinct())
-    s = s.join(broadcast_if_small(trained), F.col("model_path") == F.col("_mp"), "left")
+    s = s.join(broadcast_within(trained, n_specs), F.col("model_path") == F.col("_mp"), "left")
     missing_model = (F.col("process") == "PREDICT") & F.col("_mp").isNull()
     s = s.withColumn("reason", F.when(F.col("reason").isNull() & missing_model, F.lit("missing_model"))
                      .otherwise(F.col("reason")))
