@@ -89,8 +89,8 @@ def woe_linear_fit(woe: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("intercept"),
         F.regr_sxx(y, x).alias("_sxx"), F.regr_syy(y, x).alias("_syy"), F.regr_sxy(y, x).alias("_sxy"))
     sxx, syy, sxy = F.col("_sxx"), F.col("_syy"), F.col("_sxy")
-    rss = F.greatest(syy - sxy * sxy / sxx, F.lit(0.0))
-    return (fit.withColumn("r2", F.when((sxx > 0) & (syy > 0), sxy * sxy / (sxx * syy)))
+    rss = F.greatest(syy - F.try_divide(sxy * sxy, sxx), F.lit(0.0))
+    return (fit.withColumn("r2", F.when((sxx > 0) & (syy > 0), F.try_divide(sxy * sxy, sxx * syy)))
             .withColumn("mse", F.when(sxx > 0, rss / F.col("n")))
             .select(*keys, "slope", "intercept", "r2", "mse", "n"))
 

@@ -23,15 +23,15 @@ def simple_regression(df: DataFrame, keys: Sequence[str], y: str, x: str, min_ro
         F.regr_count(Y, X).alias("n"), F.regr_sxx(Y, X).alias("_sxx"), F.regr_syy(Y, X).alias("_syy"),
         F.regr_sxy(Y, X).alias("_sxy"), F.regr_avgx(Y, X).alias("_mx"), F.regr_avgy(Y, X).alias("_my"))
     s = s.where((F.col("n") >= min_rows) & (F.col("_sxx") > 0))
-    slope = F.col("_sxy") / F.col("_sxx")
+    slope = F.try_divide(F.col("_sxy"), F.col("_sxx"))
     s = s.withColumns({"slope": slope, "intercept": F.col("_my") - slope * F.col("_mx")})
-    rss = F.greatest(F.col("_syy") - F.col("_sxy") * F.col("_sxy") / F.col("_sxx"), F.lit(0.0))
+    rss = F.greatest(F.col("_syy") - F.try_divide(F.col("_sxy") * F.col("_sxy"), F.col("_sxx")), F.lit(0.0))
     s = s.withColumn("_rss", rss)
     s2 = F.col("_rss") / (F.col("n") - 2)
-    se_slope = F.sqrt(s2 / F.col("_sxx"))
-    se_int = F.sqrt(s2 * (1.0 / F.col("n") + F.col("_mx") * F.col("_mx") / F.col("_sxx")))
+    se_slope = F.sqrt(F.try_divide(s2, F.col("_sxx")))
+    se_int = F.sqrt(s2 * (1.0 / F.col("n") + F.try_divide(F.col("_mx") * F.col("_mx"), F.col("_sxx"))))
     s = s.withColumns({
-        "r2": F.when(F.col("_syy") > 0, 1.0 - F.col("_rss") / F.col("_syy")),
+        "r2": 1.0 - F.try_divide(F.col("_rss"), F.col("_syy")),
         "mse": F.col("_rss") / F.col("n"),
         "t_slope": F.try_divide(F.col("slope"), se_slope),
         "t_intercept": F.try_divide(F.col("intercept"), se_int)})

@@ -179,3 +179,24 @@ def test_t_distribution_tail():
     assert t_two_sided_p(0.0, 5) == pytest.approx(1.0)
     assert t_two_sided_p(2.0, 1) == pytest.approx(1 - 2 * math.atan(2.0) / math.pi, abs=1e-12)
     assert t_two_sided_p(1.959964, 1e7) == pytest.approx(0.05, abs=1e-6)
+
+
+def test_single_bin_fit_is_null_not_an_error(spark):
+    rows = [("s", "f", _day(i), float(i), float(i % 2)) for i in range(6)]
+    long = spark.createDataFrame(rows, "symbol string, feature string, date date, value double, label double")
+    keys = ("symbol", "feature")
+    fit = binning.woe_linear_fit(binning.woe_table(binning.equal_frequency_bins(long, keys, k=1), keys), keys).first()
+    assert (fit.slope, fit.intercept, fit.r2, fit.mse, fit.n) == (None, None, None, None, 1)
+
+
+def test_constant_columns_have_null_correlation(spark):
+    from pricelab.operators.correlation import pairwise_correlation
+    # Made-up rows: b is constant, c has a NaN and a null, d mirrors a.
+    rows = [("g", 1.0, 0.1, 2.0, -1.0), ("g", 2.0, 0.1, float("nan"), -2.0), ("g", 3.0, 0.1, None, -3.0),
+            ("g", 4.0, 0.1, 8.0, -4.0), ("h", 1.0, 1.0, 1.0, 1.0)]
+    df = spark.createDataFrame(rows, "k string, a double, b double, c double, d double")
+    got = {(r.k, r.f1, r.f2): (r.correlation, r.n) for r in pairwise_correlation(df, ["k"], ["a", "b", "c", "d"]).collect()}
+    assert got[("g", "a", "b")] == (None, 4)
+    assert got[("g", "a", "c")][1] == 2 and got[("g", "a", "c")][0] == pytest.approx(1.0)
+    assert got[("g", "a", "d")][0] == pytest.approx(-1.0)
+    assert got[("h", "a", "b")] == (None, 1)
