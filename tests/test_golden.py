@@ -200,3 +200,30 @@ def test_constant_columns_have_null_correlation(spark):
     assert got[("g", "a", "c")][1] == 2 and got[("g", "a", "c")][0] == pytest.approx(1.0)
     assert got[("g", "a", "d")][0] == pytest.approx(-1.0)
     assert got[("h", "a", "b")] == (None, 1)
+
+
+def test_regression_with_constant_response(spark):
+    df = spark.createDataFrame([("s", float(x), 5.0) for x in range(1, 6)], "symbol string, x double, y double")
+    r = regression.simple_regression(df, ["symbol"], "y", "x").first()
+    assert r.slope == 0.0 and r.intercept == 5.0 and r.mse == 0.0
+    assert r.r2 is None and r.t_slope is None and r.p_slope is None
+
+
+def test_rates_with_one_class(spark):
+    df = spark.createDataFrame([("g", 1.0, 1.0), ("g", 0.0, 1.0), ("g", 1.0, 1.0)],
+                               "g string, prediction double, label double")
+    r = curves.classification_rates(df, ["g"]).first()
+    assert r.accuracy == pytest.approx(2 / 3) and r.weighted_tpr == pytest.approx(2 / 3)
+    assert r.weighted_fpr == 0.0 and (r.label_0, r.label_1) == (0, 3)
+
+
+def test_separable_logistic_and_tiny_least_squares():
+    import numpy as np
+    from pricelab.operators.fitting import least_squares, logistic_newton
+    x = np.array([[0.0], [1.0], [2.0], [3.0]])
+    y = np.array([0.0, 0.0, 1.0, 1.0])
+    b0, coef, hist = logistic_newton(x, y)
+    assert len(hist) <= 101 and all(a >= b for a, b in zip(hist, hist[1:])) and hist[-1] < 1e-3
+    b0, coef, tv, pv, r2, mse = least_squares(np.array([[1.0], [2.0]]), np.array([1.0, 3.0]))
+    assert (b0, coef[0]) == pytest.approx((-1.0, 2.0)) and mse == pytest.approx(0.0, abs=1e-20)
+    assert all(math.isnan(t) for t in tv) and all(math.isnan(p) for p in pv)
