@@ -120,3 +120,14 @@ def test_preview_writes_nothing_and_is_ordered(spark):
     rows = jobs.ingest_preview(spark, d).collect()
     keys = [(r.symbol.encode(), r.date) for r in rows]
     assert keys == sorted(keys) and len(rows) <= 2000
+
+
+def test_table_write_modes(spark):
+    d = data_dir("sf0.001")
+    path = session.fresh_dir(spark, "table")
+    n = jobs.table_scan(spark, d).count()
+    assert jobs.table_write(spark, d, out_path=path).count() == n
+    assert jobs.table_write(spark, d, out_path=path).count() == n
+    assert jobs.table_write(spark, d, out_path=path, mode="append").count() == 2 * n
+    back = read_table(spark, path, PRICE_SCHEMA)
+    assert back.columns == ["year", "date", "symbol", "open", "high", "low", "close", "volume"]
