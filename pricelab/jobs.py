@@ -342,7 +342,7 @@ def _prediction_rows(spark, tables_dir, valid):
 
 def selected_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairwise correlation of each valid evaluation spec's selected features on its train split."""
-    rows = _evaluate_rows(spark, tables_dir, complete=False, train_only=True)
+    rows = session.cut_lineage(_evaluate_rows(spark, tables_dir, complete=False, train_only=True))
     gen = splits.generic_features()
     pairs = correlation.pairwise_correlation(rows, ["spec_id"], gen)
     sel = rows.select("spec_id", "security", "selected").distinct()
@@ -365,11 +365,11 @@ def woe_screen_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per valid logistic evaluation spec and selected feature: the single-feature model's
     training covariance sign decides the score direction; ROC areas on train and test."""
-    rows = _evaluate_rows(spark, tables_dir, model_types=("logistic",))
-    long = splits.long_features(rows.select("spec_id", "split", "date", "security", "label", "selected",
-                                            *splits.generic_features()))
+    rows = session.cut_lineage(_evaluate_rows(spark, tables_dir, model_types=("logistic",)))
     sel = rows.select("spec_id", "selected").distinct()
-    long = long.join(sel, "spec_id").where(F.array_contains("selected", F.col("feature"))).drop("selected")
+    long = session.cut_lineage(
+        splits.long_features(rows).join(sel, "spec_id")
+        .where(F.array_contains("selected", F.col("feature"))).drop("selected"))
     cov = (long.where(F.col("split") == "train").groupBy("spec_id", "feature")
            .agg(F.covar_pop("value", "label").alias("covariance")))
     sign = F.signum(F.col("covariance"))
