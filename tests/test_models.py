@@ -114,3 +114,16 @@ def test_train_then_predict_and_runner_restart(spark):
 def test_design_matrix_load_missing_table_is_empty(spark):
     path = session.fresh_dir(spark, "absent")
     assert jobs.design_matrix_load(spark, path).count() == 0
+
+
+def test_shared_model_path_keeps_one_model(spark):
+    import datetime as dt
+    from pricelab.schemas import MODEL_SCHEMA
+    root = session.fresh_dir(spark, "models")
+    rows = [(1, "p/m", "linear", ["a"], [0], [1.0], 0.5, 10), (2, "p/m", "linear", ["a"], [0], [2.0], 0.1, 10),
+            (3, "p/n", "logistic", ["a"], [0], [3.0], 0.2, 10)]
+    models = spark.createDataFrame(rows, "spec_id bigint, model_path string, model_type string, terms array<string>, "
+                                         "selected_idx array<int>, coefficients array<double>, intercept double, n bigint")
+    models_plan.save_models(models, root)
+    back = {r.model_path: r.spec_id for r in models_plan.load_models(spark, root, ["p/m", "p/n"]).collect()}
+    assert back == {"p/m": 2, "p/n": 3}
