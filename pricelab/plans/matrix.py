@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelab.functions.guarded import all_numbers
+from pricelab.plans.features import apply_features, default_feature_set
 from pricelab.operators.series import (attach_security_price, finish_label, label_columns,
                                        security_features)
 from pricelab.schemas import BAR_COLUMNS
@@ -82,9 +83,10 @@ def design_matrix(bars: DataFrame, security: str = SECURITY, horizon: int = HORI
     targets = b.where(F.col("symbol") != F.lit(security))
     if strict:
         targets = targets.withColumn("_base_n", F.count(F.lit(1)).over(whole))
-    joined = attach_security_price(targets, b, security, max_days=_span_days(start, end))
+    price, averages, rets = default_feature_set(b, security, windows, max_days=_span_days(start, end))
+    joined = apply_features(targets, [price])
     labelled = joined.withColumns(label_columns("open", horizon))
-    feats = security_features(labelled, base, windows)
+    feats = apply_features(labelled, [averages, rets])
     if strict:
         feats = feats.withColumn("_joined_n", F.count(F.lit(1)).over(whole))
         msg = F.concat(F.lit("row count of "), F.col("symbol"), F.lit(f" changed when joining {security}"))

@@ -227,3 +227,22 @@ def test_separable_logistic_and_tiny_least_squares():
     b0, coef, tv, pv, r2, mse = least_squares(np.array([[1.0], [2.0]]), np.array([1.0, 3.0]))
     assert (b0, coef[0]) == pytest.approx((-1.0, 2.0)) and mse == pytest.approx(0.0, abs=1e-20)
     assert all(math.isnan(t) for t in tv) and all(math.isnan(p) for p in pv)
+
+
+def test_features_apply_in_order_and_skip_present_columns(spark):
+    from pricelab.plans.features import Feature, apply_features, fit_assembler, moving_averages
+    df = spark.createDataFrame([("T", _day(i), float(i), "a" if i % 3 else "b") for i in range(6)],
+                               "symbol string, date date, x double, kind string")
+    calls = []
+
+    def tagged(d):
+        calls.append(1)
+        return d.withColumn("x_sma_2", F.lit(-1.0))
+    feats = [moving_averages("x", [2]), Feature("dup", ("x_sma_2",), tagged),
+             Feature("kind", ("kind",), lambda d: d, categorical=True)]
+    out = apply_features(df, feats).orderBy("date")
+    assert calls == [] and [r.x_sma_2 for r in out.collect()][:2] == [0.0, 0.5]
+    model = fit_assembler(out, feats)
+    vecs = [r.features.toArray().tolist() for r in model.transform(out).orderBy("date").collect()]
+    # Continuous columns first, then the one-hot block of 'kind' ('a' is the most frequent).
+    assert vecs[0] == [0.0, 0.0, 1.0] and vecs[1] == [0.5, 1.0, 0.0]
