@@ -172,3 +172,38 @@ def test_table_regression_matches_numpy(spark):
         t = slope / np.sqrt(s2 / np.sum((x - x.mean()) ** 2))
         assert r.t_slope == pytest.approx(t, rel=1e-6)
         assert r.p_slope == pytest.approx(t_two_sided_p(t, len(x) - 2), rel=1e-6, abs=1e-300)
+
+
+def _rank_auc(score, label):
+    order = np.argsort(score, kind="mergesort")
+    s, y = score[order], label[order]
+    ranks = np.empty(len(s))
+    i = 0
+    while i < len(s):
+        j = i
+        while j + 1 < len(s) and s[j + 1] == s[i]:
+            j += 1
+        ranks[i:j + 1] = (i + j) / 2 + 1
+        i = j + 1
+    pos = y == 1
+    n1, n0 = pos.sum(), (~pos).sum()
+    return (ranks[pos].sum() - n1 * (n1 + 1) / 2) / (n1 * n0)
+
+
+def test_feature_sweep_matches_single_feature_fits(spark):
+    from pricelab.operators.fitting import logistic_newton
+    d = data_dir("sf0.01")
+    sweep = jobs.feature_sweep(spark, d).toPandas()
+    long = jobs.time_splits(spark, d).toPandas()
+    assert len(sweep) > 0
+    for _, r in sweep.head(12).iterrows():
+        g = long[(long.spec_id == r.spec_id) & (long.feature == r.feature)]
+        tr, te = g[g.split == "train"], g[g.split == "test"]
+        x, y = tr["value"].to_numpy()[:, None], tr["label"].to_numpy()
+        b0, coef, _ = logistic_newton(x, y)
+        assert np.sign(coef[0]) == np.sign(r.covariance)
+        for part, want in ((tr, r.train_roc_auc), (te, r.test_roc_auc)):
+            x, y = part["value"].to_numpy(), part["label"].to_numpy()
+            assert _rank_auc(np.sign(coef[0]) * x, y) == pytest.approx(want, abs=1e-12)
+            # The fitted scores rank rows the same way, up to rounding that can tie nearly equal values.
+            assert _rank_auc(b0 + coef[0] * x, y) == pytest.approx(want, abs=1e-4)
