@@ -12,21 +12,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelab import session
 from pricelab.functions.dates import whole_days_between, year_start
 from pricelab.functions.symbols import plain_symbol, vendor_key
-from pricelab.plans import calendar, matrix, splits
+from pricelab.operators import binning, categories, correlation, curves, regression, series
+from pricelab.plans import calendar, matrix, runs, splits, storage
 from pricelab.plans import ingest as ingest_plan
 from pricelab.plans import models as models_plan
-from pricelab.plans import runs
-from pricelab.plans import storage
 from pricelab.plans import specs as specs_plan
-from pricelab.operators.fitting import margin, predicted_class, score
-from pricelab import session
-from pricelab.streaming import quotes as stream_jobs
 from pricelab.schemas import BAR_COLUMNS, PRICE_SCHEMA
 from pricelab.settings import FX_SUFFIX, HORIZON, SECURITY, WINDOWS, feature_names
-from pricelab.operators import binning, categories, correlation, curves, regression, series
 from pricelab.sources import prices, tables
+from pricelab.streaming import quotes as stream_jobs
 
 
 def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:

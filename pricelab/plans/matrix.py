@@ -14,7 +14,7 @@ from pricelab.operators.series import (attach_security_price, finish_label, labe
 from pricelab.schemas import BAR_COLUMNS
 from pricelab.session import broadcast_if_small
 from pricelab.settings import HORIZON, SECURITY, WINDOWS, feature_names
-from pricelab.sources.prices import DateLike, as_date, clean_range, dedup_bars, in_range
+from pricelab.sources.prices import DateLike, as_date, clean_range, in_range
 
 
 class MatrixIntegrityError(AssertionError):

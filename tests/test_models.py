@@ -1,7 +1,5 @@
 """Model fits: closed-form cases, loss laws, storage round trips and the spec runner."""
 
-import datetime as dt
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -117,8 +115,6 @@ def test_design_matrix_load_missing_table_is_empty(spark):
 
 
 def test_shared_model_path_keeps_one_model(spark):
-    import datetime as dt
-    from pricelab.schemas import MODEL_SCHEMA
     root = session.fresh_dir(spark, "models")
     rows = [(1, "p/m", "linear", ["a"], [0], [1.0], 0.5, 10), (2, "p/m", "linear", ["a"], [0], [2.0], 0.1, 10),
             (3, "p/n", "logistic", ["a"], [0], [3.0], 0.2, 10)]

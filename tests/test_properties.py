@@ -5,7 +5,6 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from pricelab.plans import matrix
-from pricelab.schemas import PRICE_SCHEMA
 from pricelab.sources.tables import load
 from tests.frames import data_dir, same_rows
 
