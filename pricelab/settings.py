@@ -14,8 +14,10 @@ WOE_BINS = 20
 ROC_MAX_POINTS = 1000
 # Suffix a vendor feed adds to currency-pair symbols.
 FX_SUFFIX = "=X"
-# Rows a small side may hold before it is shuffled instead of broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
+# Rows a small side may hold before it is shuffled instead of broadcast. The
+# broadcast sides are narrow (a date and a price, or one spec's settings), so a
+# million rows stays within tens of megabytes.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def feature_names(prefix: str = SECURITY, windows=WINDOWS) -> list[str]:
