@@ -685,3 +685,18 @@ def label_balance_by_horizon(spark: SparkSession, tables_dir: str, horizons=(5,
     return (long.groupBy("symbol", "horizon")
             .agg(F.count(F.lit(1)).alias("n"), F.sum("up").cast("bigint").alias("ups"))
             .withColumn("up_rate", F.col("ups") / F.col("n")))
+
+
+def feature_drift_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per target symbol, default feature and year: mean and population standard deviation of the
+    feature's numbers, and the share of rows where it is null or NaN.
+
+    Shows regime changes in the inputs that the screens and models read. One
+    unpivot and one grouped aggregate with map-side combining.
+    """
+    m = design_matrix(spark, tables_dir)
+    long = m.unpivot(["symbol", "year"], feature_names(SECURITY, WINDOWS), "feature", "value")
+    v = F.nanvl(F.col("value"), F.lit(None).cast("double"))
+    return (long.groupBy("symbol", "feature", "year")
+            .agg(F.count(F.lit(1)).alias("rows"), F.avg(v).alias("mean"), F.stddev_pop(v).alias("std"),
+                 (F.count_if(v.isNull()) / F.count(F.lit(1))).alias("null_share")))
