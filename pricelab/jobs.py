@@ -221,7 +221,7 @@ def feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_roc_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ROC area of each default feature used alone as a score, per target."""
     long = _long_complete(spark, tables_dir).withColumnRenamed("value", "score")
-    a = curves.curve_areas(long, ("symbol", "feature"))
+    a = curves.roc_areas(long, ("symbol", "feature"))
     return a.select("symbol", "feature", "roc_auc", (F.col("P") + F.col("N")).alias("n"),
                     F.col("P").alias("positives"))
 
@@ -236,7 +236,7 @@ def _trend_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact ROC area of SPY's short trend as a score for the direction label, per symbol."""
-    return curves.curve_areas(_trend_scored(spark, tables_dir), ["symbol"]).select("symbol", "roc_auc")
+    return curves.roc_areas(_trend_scored(spark, tables_dir), ["symbol"]).select("symbol", "roc_auc")
 
 
 def pr_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -371,7 +371,7 @@ def feature_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
            .agg(F.covar_pop("value", "label").alias("covariance")))
     sign = F.signum(F.col("covariance"))
     scored_ = long.join(cov, ["spec_id", "feature"]).withColumn("score", F.col("value") * sign)
-    areas = curves.curve_areas(scored_, ("spec_id", "feature", "split"))
+    areas = curves.roc_areas(scored_, ("spec_id", "feature", "split"))
     areas = areas.join(cov, ["spec_id", "feature"]).withColumn(
         "roc_auc", F.when(F.col("covariance") == 0, F.when(F.col("roc_auc").isNotNull(), F.lit(0.5)))
                    .otherwise(F.col("roc_auc")))

@@ -66,6 +66,27 @@ def curve_areas(scored: DataFrame, keys: Sequence[str], score: str = "score",
                     "P", "N")
 
 
+def roc_areas(scored: DataFrame, keys: Sequence[str], score: str = "score",
+              label: str = "label") -> DataFrame:
+    """Per group: exact ``roc_auc`` (null without both classes) with the class totals ``P`` and ``N``.
+
+    The trapezoid area with ties as one point equals the rank form
+    ``1 - (sum(pos_t * fp_t) - sum(pos_t * neg_t) / 2) / (P * N)``, where ``fp_t``
+    counts negatives scoring at least ``t``. That needs one ordered running
+    sum per group instead of a curve with lagged points.
+    """
+    counts = score_counts(scored, keys, score, label)
+    run = Window.partitionBy(*keys).orderBy(F.col("threshold").desc()) \
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    c = counts.withColumn("fp", F.sum("_neg").over(run))
+    a = c.groupBy(*keys).agg(F.sum("_pos").alias("P"), F.sum("_neg").alias("N"),
+                             F.sum(F.col("_pos") * F.col("fp")).alias("_a"),
+                             F.sum(F.col("_pos") * F.col("_neg")).alias("_t"))
+    pn = F.col("P").cast("double") * F.col("N").cast("double")
+    auc = 1.0 - (F.col("_a") - F.col("_t") / 2.0) / pn
+    return a.select(*keys, F.when((F.col("P") > 0) & (F.col("N") > 0), auc).alias("roc_auc"), "P", "N")
+
+
 def thinned_roc_auc(scored: DataFrame, keys: Sequence[str], max_points: int = ROC_MAX_POINTS,
                     score: str = "score", label: str = "label") -> DataFrame:
     """ROC area from a curve of at most ``max_points`` thresholds.

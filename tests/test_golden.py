@@ -93,6 +93,8 @@ def test_curve_areas(spark):
     assert three.pr_auc == pytest.approx(0.541667, abs=1e-6)
     one_class = curves.curve_areas(_scored(spark, [(0.3, 1), (0.2, 1)]), ["g"]).first()
     assert one_class.roc_auc is None and one_class.pr_auc == pytest.approx(1.0)
+    assert curves.roc_areas(_scored(spark, six), ["g"]).first().roc_auc == pytest.approx(0.833333, abs=1e-6)
+    assert curves.roc_areas(_scored(spark, [(0.3, 1), (0.2, 1)]), ["g"]).first().roc_auc is None
     thin = curves.thinned_roc_auc(_scored(spark, six), ["g"]).first()
     assert thin.roc_auc == pytest.approx(0.833333, abs=1e-6)
 
