@@ -121,8 +121,15 @@ def feature_projection(matrix: DataFrame, security: str = SECURITY,
 
 def unpivot_features(matrix: DataFrame, features: list[str],
                      ids: tuple[str, ...] = ("symbol", "date", "label")) -> DataFrame:
-    """Long form: one ``(ids..., feature, value)`` row per row and feature."""
-    return matrix.unpivot(list(ids), features, "feature", "value")
+    """Long form: one ``(ids..., feature, value)`` row per row and feature.
+
+    Built with ``explode`` rather than ``unpivot``: a generator keeps the input's
+    partitioning, so a matrix already partitioned by symbol feeds per-(symbol,
+    feature) windows without shuffling the 31-fold longer form again.
+    """
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
+                      for f in features])
+    return matrix.select(*ids, F.explode(pairs).alias("_fv")).select(*ids, "_fv.feature", "_fv.value")
 
 
 def direction_by_year(matrix: DataFrame, trend: str = "SPY_open_sma_5_rets_5") -> DataFrame:
