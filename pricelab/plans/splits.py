@@ -112,6 +112,10 @@ def split_rows(bars: DataFrame, ranges, label: bool = True, complete: bool = Tru
     sec_bars = broadcast_within(sec_bars, bound)
     rows = rows.join(sec_bars, (rows["security"] == sec_bars["_sec"]) & (rows["date"] == sec_bars["_sec_date"]),
                      "left").drop("_sec", "_sec_date")
+    # Partition by spec only: the (spec, split) windows below work on it, and so do
+    # later per-(spec, feature) groupings of the long form, without another shuffle.
+    # A spec's rows are bounded by its date ranges.
+    rows = rows.repartition("spec_id")
     if label:
         rows = rows.withColumns(label_columns("open", F.col("h"), KEYS, horizons=list(info.hs)))
     rows = security_features(rows, f"{GENERIC}_open", windows, KEYS)
@@ -123,13 +127,15 @@ def split_rows(bars: DataFrame, ranges, label: bool = True, complete: bool = Tru
 
 
 def long_features(rows: DataFrame, with_label: bool = True, windows: Iterable[int] = WINDOWS) -> DataFrame:
-    """One row per (spec, split, date, feature) with the feature's real name."""
+    """One row per (spec, split, date, feature) with the feature's real name.
+
+    Built with ``explode``, which keeps the rows' partitioning by spec.
+    """
     gen = generic_features(windows)
-    ids = ["spec_id", "split", "date", "security"] + (["label"] if with_label else [])
-    long = rows.select(*ids, *gen).unpivot(ids, gen, "_g", "value")
-    names = F.create_map(*[x for g in gen for x in (F.lit(g), F.lit(g[len(GENERIC):]))])
-    return long.withColumn("feature", F.concat(F.col("security"), F.element_at(names, F.col("_g")))) \
-               .drop("_g", "security")
+    ids = ["spec_id", "split", "date"] + (["label"] if with_label else [])
+    pairs = F.array(*[F.struct(real_name(F.col("security"), g).alias("feature"), F.col(g).alias("value"))
+                      for g in gen])
+    return rows.select(*ids, F.explode(pairs).alias("_fv")).select(*ids, "_fv.feature", "_fv.value")
 
 
 def with_vectors(rows: DataFrame, windows: Iterable[int] = WINDOWS) -> DataFrame:
