@@ -24,7 +24,7 @@ from pricelab.session import ship_package
 COORDINATES = 32
 LEAST_MATCHES = 16
 SHORT_LIST = 12
-DEPTH = 4
+DEPTH = 2
 
 
 def _shingle_set(hashes: WordHashes, text: str | None, size: int) -> np.ndarray:
@@ -63,7 +63,7 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
 
 def _posted(kinds: DataFrame, depth: int) -> DataFrame:
     """Postings of each document under its prefix; ``depth`` further coordinates narrow a key."""
-    prefix = COORDINATES - LEAST_MATCHES + 1 if depth == 0 else COORDINATES
+    prefix = COORDINATES - LEAST_MATCHES + 1
     parts = [F.col("signature")[(F.col("i") + d) % COORDINATES] for d in range(depth + 1)]
     return (kinds.select("doc_id", "n_shingles", "signature", F.explode(F.sequence(F.lit(0), F.lit(prefix - 1))).alias("i"))
             .select("doc_id", "n_shingles", F.xxhash64("i", *parts).alias("key")))
@@ -101,15 +101,15 @@ def near_duplicate_links(docs: DataFrame, kinds: DataFrame, size: int, percent:
     met = _candidates(kinds, percent)
     left = kinds.select(F.col("doc_id").alias("a"), F.col("signature").alias("sa"), F.col("n_shingles").alias("na"))
     right = kinds.select(F.col("doc_id").alias("b"), F.col("signature").alias("sb"), F.col("n_shingles").alias("nb"))
-    pairs = (join_hot(met.join(right, "b"), left, "a", spread="b", how="inner")
+    pairs = (met.join(right, "b").join(left, "a")
              .where((_matches(F.col("sa"), F.col("sb")) >= LEAST_MATCHES)
                     & (F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent)).select("a", "b"))
     pairs = stored(pairs, "pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(shingle_sets(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi"), size).dropDuplicates(["doc_id"]), "sets")
+    sets = stored(shingle_sets(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi"), size), "sets")
     shared = F.size(F.array_intersect("ia", "ib"))
-    return (join_hot(pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("items").alias("ib")), "b"),
-                     sets.select(F.col("doc_id").alias("a"), F.col("items").alias("ia")), "a", spread="b", how="inner")
+    return (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("items").alias("ib")), "b")
+            .join(sets.select(F.col("doc_id").alias("a"), F.col("items").alias("ia")), "a")
             .where(shared * 100 >= percent * (F.size("ia") + F.size("ib") - shared)).select("a", "b"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricelab.session import fresh_dir
 
 CACHED_WORDS = 500_000
-SALTS = 32
+SALTS = 8
 WORD = r"[^\x20\x09-\x0D]+"
 
 
