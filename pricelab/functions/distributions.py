@@ -1,8 +1,8 @@
 """Student t tail probabilities, for regression p-values.
 
-The two-sided p-value of ``t`` with ``df`` degrees of freedom is the
-regularised incomplete beta ``I_x(df/2, 1/2)`` at ``x = df / (df + t^2)``,
-evaluated with the standard continued fraction.
+The density is integrated from ``|t|`` to infinity by the trapezoidal rule after
+the double-exponential substitution ``u = |t| + exp(pi/2 sinh(s))``. All terms
+are positive, so small probabilities keep their relative accuracy.
 """
 
 from __future__ import annotations
@@ -15,57 +15,32 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
-def _beta_cf(a: float, b: float, x: float, max_iter: int = 500, eps: float = 1e-15) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, max_iter + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
+STEP = 1 / 64
+NODES = np.arange(-5, 5 + STEP, STEP)
+OFFSETS = np.exp(np.pi / 2 * np.sinh(NODES))
+WEIGHTS = STEP * np.pi / 2 * np.cosh(NODES) * OFFSETS
 
 
-def regularized_beta(a: float, b: float, x: float) -> float:
-    """``I_x(a, b)`` for ``0 <= x <= 1``."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                     + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_cf(a, b, x) / a
-    return 1.0 - front * _beta_cf(b, a, 1.0 - x) / b
+def two_sided_p(t: np.ndarray, df: np.ndarray) -> np.ndarray:
+    """Probability that ``|T| >= |t|`` for each pair; NaN where either is NaN or ``df <= 0``."""
+    out = np.full(len(t), np.nan)
+    out[np.isinf(t) & (df > 0)] = 0.0
+    for n in np.unique(df[np.isfinite(t) & (df > 0)]):
+        at = np.flatnonzero(np.isfinite(t) & (df == n))
+        scale = math.lgamma((n + 1) / 2) - math.lgamma(n / 2) - math.log(n * math.pi) / 2
+        reach = np.abs(t[at])[:, None] + OFFSETS
+        density = np.exp(scale - (n + 1) / 2 * np.log1p((reach / math.sqrt(n)) ** 2))
+        out[at] = np.minimum(2 * (density * WEIGHTS).sum(axis=1), 1.0)
+    return out
 
 
 def t_two_sided_p(t: float, df: float) -> float:
     """Probability that ``|T| >= |t|`` for Student's t with ``df`` degrees of freedom."""
-    if t is None or df is None or not (df > 0) or math.isnan(t):
-        return float("nan")
-    if math.isinf(t):
-        return 0.0
-    return regularized_beta(df / 2.0, 0.5, df / (df + t * t))
+    return float(two_sided_p(np.array([t], float), np.array([df], float))[0])
 
 
 def _p_values(t: pd.Series, df: pd.Series) -> pd.Series:
-    out = [t_two_sided_p(a, b) if not (pd.isna(a) or pd.isna(b)) else np.nan for a, b in zip(t, df)]
-    return pd.Series(out, dtype="float64")
+    return pd.Series(two_sided_p(t.to_numpy(float), df.to_numpy(float)), dtype="float64")
 
 
 def t_p_value(t: Column, df: Column) -> Column:
