@@ -44,7 +44,7 @@ def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def date_range_filter(spark: SparkSession, tables_dir: str, start="2020-01-01",
                       end="2021-01-01") -> DataFrame:
     """Stored bars with ``start <= date < end``, repeats kept."""
-    return prices.in_range(_bars(spark, tables_dir), start, end)
+    return prices.stored_range(_bars(spark, tables_dir), start, end)
 
 
 def symbol_series(spark: SparkSession, tables_dir: str, symbol: str = SECURITY,
@@ -373,7 +373,7 @@ def feature_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored_ = long.join(cov, ["spec_id", "feature"]).withColumn("score", F.col("value") * sign)
     areas = curves.roc_areas(scored_, ("spec_id", "feature", "split"))
     areas = areas.join(cov, ["spec_id", "feature"]).withColumn(
-        "roc_auc", F.when(F.col("covariance") == 0, F.when(F.col("roc_auc").isNotNull(), F.lit(0.5)))
+        "roc_auc", F.when(F.col("covariance") == 0, F.lit(0.5))
                    .otherwise(F.col("roc_auc")))
     wide = areas.groupBy("spec_id", "feature", "covariance").agg(
         F.max(F.when(F.col("split") == "train", F.col("roc_auc"))).alias("train_roc_auc"),
@@ -668,13 +668,12 @@ def stored_vs_vendor_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
                .where(~F.col("stored").eqNullSafe(F.col("vendor")))
 
 
-def label_balance_by_horizon(spark: SparkSession, tables_dir: str, horizons=(5, 10, 14, 20, 30),
-                             start="2008-01-01", end="2023-01-01") -> DataFrame:
+def label_balance_by_horizon(spark: SparkSession, tables_dir: str, horizons=(5, 10, 14, 20, 30)) -> DataFrame:
     """Per symbol and horizon, how many bars have a bar that many rows ahead and how often it opened higher.
 
     All horizons come from one sorted pass per symbol.
     """
-    b = prices.clean_range(_bars(spark, tables_dir), start, end).select("symbol", "date", "open")
+    b = _clean_bars(spark, tables_dir).select("symbol", "date", "open")
     w = series.series_window()
     cols = {f"_up{h}": F.when(F.lead(F.lit(True), h).over(w).isNotNull(),
                               F.when(F.lead("open", h).over(w) > F.col("open"), 1).otherwise(0)) for h in horizons}
@@ -694,7 +693,7 @@ def feature_drift_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     Shows regime changes in the inputs that the screens and models read. One
     unpivot and one grouped aggregate with map-side combining.
     """
-    m = design_matrix(spark, tables_dir)
+    m = default_features(spark, tables_dir).withColumn("year", F.year("date"))
     long = m.unpivot(["symbol", "year"], feature_names(SECURITY, WINDOWS), "feature", "value")
     v = F.nanvl(F.col("value"), F.lit(None).cast("double"))
     return (long.groupBy("symbol", "feature", "year")

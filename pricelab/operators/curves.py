@@ -91,14 +91,15 @@ def thinned_roc_auc(scored: DataFrame, keys: Sequence[str], max_points: int = RO
                     score: str = "score", label: str = "label") -> DataFrame:
     """ROC area from a curve of at most ``max_points`` thresholds.
 
-    Runs of adjacent distinct scores are merged into one point, each run as
-    long as needed to fit the budget; a quick summary for large populations.
+    Adjacent scores are merged into runs that hold at most ``2 / max_points`` of
+    the positives and of the negatives beside their last score, so the area is off by no more
+    than that however the rows are tied; a quick summary for large populations.
     """
     counts = score_counts(scored, keys, score, label)
-    o = Window.partitionBy(*keys).orderBy(F.col("threshold").desc())
     whole = Window.partitionBy(*keys)
-    runs = counts.withColumns({"_r": F.row_number().over(o) - 1, "_d": F.count(F.lit(1)).over(whole)})
-    runs = runs.withColumn("_run", F.floor(F.col("_r") / F.ceil(F.col("_d") / F.lit(max_points))))
+    before = whole.orderBy(F.col("threshold").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    share = lambda c: F.coalesce(F.try_divide(F.sum(c).over(before), F.sum(c).over(whole)), F.lit(0.0))
+    runs = counts.withColumn("_run", F.floor((share("_pos") + share("_neg")) / 2 * F.lit(max_points)))
     merged = (runs.groupBy(*keys, "_run")
               .agg(F.min("threshold").alias("threshold"), F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg")))
     a = _areas(curve_points(merged.drop("_run"), keys), keys)

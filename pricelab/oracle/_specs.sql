@@ -9,8 +9,8 @@ first_pass AS (
                 OR (process = 'PREDICT' AND prediction_date IS NULL) THEN 'missing_dates'
            WHEN coalesce(train_from >= train_to, false) OR coalesce(test_from >= test_to, false) THEN 'bad_range'
            WHEN coalesce(horizon <= 0, false) THEN 'bad_horizon'
-           WHEN len(list_filter(features, lambda f: NOT list_contains(
-                    list_transform(['_open', '_open_sma_3', '_open_sma_5', '_open_sma_10', '_open_sma_15', '_open_sma_20', '_open_sma_3_rets_3', '_open_sma_3_rets_5', '_open_sma_3_rets_10', '_open_sma_3_rets_15', '_open_sma_3_rets_20', '_open_sma_5_rets_3', '_open_sma_5_rets_5', '_open_sma_5_rets_10', '_open_sma_5_rets_15', '_open_sma_5_rets_20', '_open_sma_10_rets_3', '_open_sma_10_rets_5', '_open_sma_10_rets_10', '_open_sma_10_rets_15', '_open_sma_10_rets_20', '_open_sma_15_rets_3', '_open_sma_15_rets_5', '_open_sma_15_rets_10', '_open_sma_15_rets_15', '_open_sma_15_rets_20', '_open_sma_20_rets_3', '_open_sma_20_rets_5', '_open_sma_20_rets_10', '_open_sma_20_rets_15', '_open_sma_20_rets_20'], lambda x: security || x), f))) > 0 THEN 'unknown_feature'
+           WHEN len(list_filter(features, lambda f: NOT coalesce(list_contains(
+                    list_transform(['_open', '_open_sma_3', '_open_sma_5', '_open_sma_10', '_open_sma_15', '_open_sma_20', '_open_sma_3_rets_3', '_open_sma_3_rets_5', '_open_sma_3_rets_10', '_open_sma_3_rets_15', '_open_sma_3_rets_20', '_open_sma_5_rets_3', '_open_sma_5_rets_5', '_open_sma_5_rets_10', '_open_sma_5_rets_15', '_open_sma_5_rets_20', '_open_sma_10_rets_3', '_open_sma_10_rets_5', '_open_sma_10_rets_10', '_open_sma_10_rets_15', '_open_sma_10_rets_20', '_open_sma_15_rets_3', '_open_sma_15_rets_5', '_open_sma_15_rets_10', '_open_sma_15_rets_15', '_open_sma_15_rets_20', '_open_sma_20_rets_3', '_open_sma_20_rets_5', '_open_sma_20_rets_10', '_open_sma_20_rets_15', '_open_sma_20_rets_20'], lambda x: security || x), f), false))) > 0 THEN 'unknown_feature'
            WHEN target NOT IN (SELECT symbol FROM symbols) OR security NOT IN (SELECT symbol FROM symbols)
                 OR target = security THEN 'unknown_symbol'
          END AS reason

@@ -1,7 +1,6 @@
 WITH {{bars}},
-ranged AS (SELECT * FROM bars WHERE date >= DATE '2008-01-01' AND date < DATE '2023-01-01'),
 numbered AS (
-  SELECT symbol, date, open, row_number() OVER (PARTITION BY symbol ORDER BY date) AS rn FROM ranged
+  SELECT symbol, date, open, row_number() OVER (PARTITION BY symbol ORDER BY date) AS rn FROM bars
 ),
 ahead AS (
   SELECT a.symbol, 5 AS horizon, CASE WHEN b.open > a.open THEN 1 ELSE 0 END AS up

@@ -34,17 +34,17 @@ def _run_key(ids: list[int]) -> str:
 
 
 def run_specs(spark: SparkSession, specs: DataFrame, bars: DataFrame, out_root: str) -> DataFrame:
-    """Run all specs; one row per spec: spec_id, process, outcome ('done' or 'invalid'), reason."""
+    """Run all specs; one row per spec: spec_id, process, outcome ('done' or 'invalid'), reason.
+
+    Specs done in an earlier run are skipped; invalid ones are judged anew each time.
+    """
     root = out_root.rstrip("/")
     ledger_path = f"{root}/ledger"
     checked = cut_lineage(spec_problems(specs, bars))
     valid = checked.where(F.col("reason").isNull()).drop("reason")
     problems = checked.select("spec_id", "process", "reason")
-    pending = problems.join(_ledger(spark, ledger_path).select("spec_id"), "spec_id", "left_anti")
-    pending = pending.collect()
-    invalid = [(r.spec_id, "invalid", r.reason) for r in pending if r.reason is not None]
-    if invalid:
-        write_table(spark.createDataFrame(invalid, LEDGER_SCHEMA), ledger_path, mode="append")
+    done = _ledger(spark, ledger_path).where("outcome = 'done'").select("spec_id")
+    pending = problems.where("reason is null").join(done, "spec_id", "left_anti").collect()
     def of(process, only):
         return valid.where(F.col("process") == process).join(only, "spec_id", "left_semi")
 
@@ -55,13 +55,14 @@ def run_specs(spark: SparkSession, specs: DataFrame, bars: DataFrame, out_root:
             ("PREDICT", "batch_predict",
              lambda only: models_plan.predict_valid(of("PREDICT", only), bars, f"{root}/models"))]
     for process, name, run in jobs:
-        ids = [r.spec_id for r in pending if r.reason is None and r.process == process]
+        ids = [r.spec_id for r in pending if r.process == process]
         if not ids:
             continue
         only = spark.createDataFrame([(i,) for i in ids], "spec_id bigint")
         write_table(run(only), f"{root}/{name}/run={_run_key(ids)}", mode="overwrite")
         done = spark.createDataFrame([(i, "done", None) for i in ids], LEDGER_SCHEMA)
         write_table(done, ledger_path, mode="append")
-    ledger = _ledger(spark, ledger_path)
-    return specs.select("spec_id", "process").join(ledger, "spec_id", "left") \
-                .select("spec_id", "process", "outcome", "reason")
+    ledger = _ledger(spark, ledger_path).where("outcome = 'done'").select("spec_id", "outcome").distinct()
+    return problems.join(ledger, "spec_id", "left").select(
+        "spec_id", "process", F.coalesce("outcome", F.lit("invalid")).alias("outcome"),
+        F.when(F.col("outcome").isNull(), F.col("reason")).alias("reason"))

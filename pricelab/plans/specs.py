@@ -56,7 +56,7 @@ def spec_problems(specs: DataFrame, bars: DataFrame) -> DataFrame:
     bad_range = (F.coalesce(F.col("train_from") >= F.col("train_to"), F.lit(False))
                  | F.coalesce(F.col("test_from") >= F.col("test_to"), F.lit(False)))
     names = declared_names(F.col("security"))
-    unknown = F.exists(F.col("features"), lambda f: ~F.array_contains(names, f))
+    unknown = F.exists(F.col("features"), lambda f: ~F.coalesce(F.array_contains(names, f), F.lit(False)))
     unknown_symbol = F.col("_t").isNull() | F.col("_s").isNull() | (F.col("target") == F.col("security"))
     reason = (F.when(~p.isin(*PROCESSES), "bad_process")
               .when(~F.col("model_type").isin(*MODEL_TYPES), "bad_model_type")

@@ -96,7 +96,7 @@ def split_rows(bars: DataFrame, ranges, label: bool = True, complete: bool = Tru
     names = (ranges.select(F.col("target").alias("_sym"))
              .unionByName(ranges.select(F.col("security").alias("_sym"))).distinct())
     needed = bars.join(broadcast_within(names, 2 * info.n), bars["symbol"] == F.col("_sym"), "left_semi")
-    bars = dedup_bars(in_range(needed, None if info.open_starts else info.lo, info.hi, year_slack=1))
+    bars = dedup_bars(in_range(needed, None if info.open_starts else info.lo, info.hi))
     b = bars.select("symbol", "date", "open")
     in_split = ((b["symbol"] == r["target"]) & (r["start"].isNull() | (b["date"] >= r["start"]))
                 & (b["date"] < r["end"]))

@@ -7,8 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelab.schemas import BAR_COLUMNS
-
 DateLike = dt.date | str
 
 
@@ -34,36 +32,34 @@ def dedup_bars(bars: DataFrame) -> DataFrame:
                     *[F.col(f"_b.{c}").alias(c) for c in ("open", "high", "low", "close", "volume")]))
 
 
-def in_range(df: DataFrame, start: DateLike | None, end: DateLike | None,
-             date_col: str = "date", year_col: str | None = "year", year_slack: int = 0) -> DataFrame:
+def in_range(df: DataFrame, start: DateLike | None, end: DateLike | None, date_col: str = "date") -> DataFrame:
     """Rows with ``start <= date < end``; either bound may be open.
 
-    On a year-partitioned table the added year bounds prune whole partitions,
-    which a date predicate alone does not. ``year_slack`` widens the year
-    bounds, so copies filed under a neighbouring year are still read.
+    Only the date counts: a bar can be filed under another year than its own.
     """
     cond = F.lit(True)
     if start is not None:
-        s = as_date(start)
-        cond = cond & (F.col(date_col) >= F.lit(s))
-        if year_col:
-            cond = cond & (F.col(year_col) >= F.lit(s.year - year_slack))
+        cond = cond & (F.col(date_col) >= F.lit(as_date(start)))
     if end is not None:
-        e = as_date(end)
-        cond = cond & (F.col(date_col) < F.lit(e))
-        if year_col:
-            cond = cond & (F.col(year_col) <= F.lit((e - dt.timedelta(days=1)).year + year_slack))
+        cond = cond & (F.col(date_col) < F.lit(as_date(end)))
     return df.where(cond)
 
 
-def clean_range(bars: DataFrame, start: DateLike | None, end: DateLike | None) -> DataFrame:
-    """Deduplicated bars in ``[start, end)``.
+def stored_range(bars: DataFrame, start: DateLike | None, end: DateLike | None) -> DataFrame:
+    """:func:`in_range` on a year-partitioned table, reading only the years that hold such rows.
 
-    The range is applied to the stored rows before deduplication, so a
-    year-partitioned table is pruned to the years the range needs (plus one on
-    each side for misfiled copies).
+    The years are looked up by date first, from two columns, so bars filed
+    under another year are found and all other partitions are skipped.
     """
-    return dedup_bars(in_range(bars, start, end, year_slack=1))
+    rows = in_range(bars, start, end)
+    years = [r["year"] for r in rows.select("year").distinct().collect()]
+    held = F.col("year").isin([y for y in years if y is not None])
+    return rows.where(held | F.col("year").isNull() if None in years else held)
+
+
+def clean_range(bars: DataFrame, start: DateLike | None, end: DateLike | None) -> DataFrame:
+    """Deduplicated bars in ``[start, end)``; the range is applied before deduplication."""
+    return dedup_bars(in_range(bars, start, end))
 
 
 def symbol_series(bars: DataFrame, symbol: str, start: DateLike | None = None,
@@ -72,8 +68,3 @@ def symbol_series(bars: DataFrame, symbol: str, start: DateLike | None = None,
     """One symbol's rows in a range reduced to the date and a renamed price."""
     rows = in_range(bars.where(F.col("symbol") == F.lit(symbol)), start, end)
     return rows.select("date", F.col(price).alias(alias or f"{symbol}_{price}"))
-
-
-def bar_columns(df: DataFrame) -> DataFrame:
-    """The eight bar columns in stored order."""
-    return df.select(*BAR_COLUMNS)

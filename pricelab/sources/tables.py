@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,3 +46,51 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(jpath)
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    jvm = spark.sparkContext._jvm
+    src, dst = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(dst.getParent())
+    if not fs.rename(src, dst):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def _swap(spark: SparkSession, path: str, new: str, old: str) -> None:
+    """Put ``new`` in the place of ``path``, which moves to ``old``; either may be missing."""
+    held = path_exists(spark, path)
+    if held:
+        _move(spark, path, old)
+    try:
+        if path_exists(spark, new):
+            _move(spark, new, path)
+    except Exception:
+        if held:
+            _move(spark, old, path)
+        raise
+
+
+def replace_table(df: DataFrame, path: str) -> str:
+    """Store ``df`` at ``path`` once it is completely written.
+
+    The new copy is written beside the old one and takes its place at the end, so
+    a job that fails leaves the old table whole. The replaced copy is kept in the
+    returned folder, ``<path>.old-<id>``, for its owner to delete.
+    """
+    return _replace(df, path, [""], [])
+
+
+def replace_partitions(df: DataFrame, path: str, column: str, values: Sequence) -> str:
+    """Like :func:`replace_table`, for the partitions of ``path`` with these values of ``column`` only."""
+    folders = [f"/{column}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for v in values]
+    return _replace(df, path, folders, [column])
+
+
+def _replace(df: DataFrame, path: str, folders: Sequence[str], partition_by: Sequence[str]) -> str:
+    path, mark = path.rstrip("/"), uuid.uuid4().hex
+    new, old = f"{path}.new-{mark}", f"{path}.old-{mark}"
+    write_table(df, new, partition_by=partition_by)
+    for folder in folders:
+        _swap(df.sparkSession, path + folder, new + folder, old + folder)
+    return old

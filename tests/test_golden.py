@@ -204,6 +204,23 @@ def test_constant_columns_have_null_correlation(spark):
     assert got[("h", "a", "b")] == (None, 1)
 
 
+def test_pairs_without_common_rows_are_kept(spark):
+    from pricelab.operators.correlation import pairwise_correlation
+    df = spark.createDataFrame([("g", 1.0, None, None), ("g", None, 2.0, None)], "k string, a double, b double, c double")
+    got = sorted((r.f1, r.f2, r.correlation, r.n) for r in pairwise_correlation(df, ["k"], ["a", "b", "c"]).collect())
+    assert got == [("a", "b", None, 0), ("a", "c", None, 0), ("b", "c", None, 0)]
+
+
+def test_thinned_curve_stays_close_when_scores_are_tied(spark):
+    # Made-up scores: two hold nearly all rows, thousands of others one row each.
+    rows = spark.range(4000).select((F.col("id") / 4000).alias("score"), (F.col("id") % 2).cast("double").alias("label"))
+    tied = spark.range(60000).select(F.when(F.col("id") % 2 == 0, 0.2).otherwise(0.8).alias("score"),
+                                     F.when(F.col("id") % 20 < 2, 1 - F.col("id") % 2).otherwise(F.col("id") % 2).cast("double").alias("label"))
+    scored = rows.unionByName(tied).withColumn("g", F.lit("g"))
+    exact = curves.roc_areas(scored, ["g"]).first().roc_auc
+    assert curves.thinned_roc_auc(scored, ["g"]).first().roc_auc == pytest.approx(exact, abs=0.004)
+
+
 def test_regression_with_constant_response(spark):
     df = spark.createDataFrame([("s", float(x), 5.0) for x in range(1, 6)], "symbol string, x double, y double")
     r = regression.simple_regression(df, ["symbol"], "y", "x").first()

@@ -1,5 +1,6 @@
 """Ingest rules on made-up vendor responses, and reruns that add nothing."""
 
+import pytest
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pricelab import jobs, session
 from pricelab.plans import ingest
 from pricelab.schemas import PRICE_SCHEMA, QUOTE_SCHEMA, REQUEST_SCHEMA
 from pricelab.sources.tables import read_table, write_table
+from pricelab.sources.prices import clean_range
+from pricelab.sources.tables import replace_table
 from tests.frames import data_dir
 
 T0 = dt.datetime(2021, 3, 1, 12, 0)
@@ -108,6 +111,26 @@ def test_dedup_repair_overwrites_in_place(spark):
     assert fixed.where(F.col("year") != F.year("date")).count() == 0
 
 
+def test_bars_filed_under_another_year_are_found(spark, tmp_path):
+    day = dt.date(2020, 2, 5)
+    rows = [(year, day, f"S{year}", 1.0, 1.0, 1.0, 1.0, 1) for year in (2015, 2019, 2020, None)]
+    spark.createDataFrame(rows, PRICE_SCHEMA).write.parquet(str(tmp_path / "price_history.parquet"))
+    assert jobs.date_range_filter(spark, str(tmp_path)).count() == 4
+    assert jobs.symbol_series(spark, str(tmp_path), "S2015", "2020-01-01", "2021-01-01").count() == 1
+    assert clean_range(jobs.table_scan(spark, str(tmp_path)), "2020-02-05", "2020-02-06").count() == 4
+
+
+def test_failed_overwrites_leave_the_old_table(spark):
+    path = session.fresh_dir(spark, "table")
+    replace_table(spark.range(10), path)
+    broken = spark.range(5).select(F.when(F.col("id") == 4, F.raise_error(F.lit("stop")).cast("long")).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        replace_table(broken, path)
+    assert spark.read.parquet(path).count() == 10
+    old = replace_table(spark.range(3), path)
+    assert (spark.read.parquet(path).count(), spark.read.parquet(old).count()) == (3, 10)
+
+
 def test_clean_returns_dropped_rows(spark):
     kept, dropped = ingest.clean_quotes(_quotes(spark))
     assert kept.count() + dropped.count() == _quotes(spark).count()

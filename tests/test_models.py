@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from pricelab import jobs, session
 from pricelab.operators.fitting import least_squares, logistic_newton
 from pricelab.plans import models as models_plan
+from pricelab.plans.runs import run_specs
+from pricelab.plans.specs import valid_specs
+from pricelab.sources import tables
 from tests.frames import data_dir
 
 
@@ -105,8 +108,34 @@ def test_train_then_predict_and_runner_restart(spark):
     first = jobs.run_model_specs(spark, d, out_root=out_root).toPandas()
     again = jobs.run_model_specs(spark, d, out_root=out_root).toPandas()
     assert len(first) == len(again) == first["spec_id"].nunique()
-    ledger = spark.read.parquet(f"{out_root}/ledger").count()
-    assert ledger == len(first)
+    invalid = {r.spec_id: r.reason for r in jobs.model_spec_validate(spark, d).collect()}
+    for run in (first, again):
+        assert {r.spec_id: r.reason for r in run.itertuples() if r.outcome == "invalid"} == invalid
+        assert set(run[run.outcome == "done"].spec_id) == set(first.spec_id) - set(invalid)
+    assert spark.read.parquet(f"{out_root}/ledger").count() == len(first) - len(invalid)
+
+
+def test_prediction_uses_what_the_model_was_trained_on(spark):
+    d = data_dir("sf0.01")
+    root = session.fresh_dir(spark, "models")
+    jobs.train_and_save(spark, d, models_root=root).count()
+    bars, specs = tables.load(spark, d, "price_history"), tables.load(spark, d, "model_specs")
+    valid = session.cut_lineage(valid_specs(specs, bars, ("PREDICT",)))
+    swapped = valid.withColumns({"target": F.col("security"), "security": F.col("target")})
+    plain = {(r.spec_id, r.date): r.score for r in models_plan.predict_valid(valid, bars, root).collect()}
+    assert plain and plain == {(r.spec_id, r.date): r.score for r in models_plan.predict_valid(swapped, bars, root).collect()}
+
+
+def test_an_invalid_spec_runs_once_it_is_mended(spark):
+    d = data_dir("sf0.01")
+    bars, specs = tables.load(spark, d, "price_history"), tables.load(spark, d, "model_specs")
+    one = valid_specs(specs, bars, ("EVALUATE",), ("linear",)).select(*specs.columns).limit(1)
+    one = session.cut_lineage(one)
+    root = session.fresh_dir(spark, "runs")
+    broken = one.withColumn("features", F.array(F.lit(None).cast("string")))
+    first = run_specs(spark, broken, bars, root).first()
+    assert (first.outcome, first.reason) == ("invalid", "unknown_feature")
+    assert run_specs(spark, one, bars, root).first().outcome == "done"
 
 
 def test_design_matrix_load_missing_table_is_empty(spark):
@@ -116,9 +145,9 @@ def test_design_matrix_load_missing_table_is_empty(spark):
 
 def test_shared_model_path_keeps_one_model(spark):
     root = session.fresh_dir(spark, "models")
-    rows = [(1, "p/m", "linear", ["a"], [0], [1.0], 0.5, 10), (2, "p/m", "linear", ["a"], [0], [2.0], 0.1, 10),
-            (3, "p/n", "logistic", ["a"], [0], [3.0], 0.2, 10)]
-    models = spark.createDataFrame(rows, "spec_id bigint, model_path string, model_type string, terms array<string>, "
+    rows = [(1, "p/m", "linear", "T", "S", ["a"], [0], [1.0], 0.5, 10), (2, "p/m", "linear", "T", "S", ["a"], [0], [2.0], 0.1, 10),
+            (3, "p/n", "logistic", "T", "S", ["a"], [0], [3.0], 0.2, 10)]
+    models = spark.createDataFrame(rows, "spec_id bigint, model_path string, model_type string, target string, security string, terms array<string>, "
                                          "selected_idx array<int>, coefficients array<double>, intercept double, n bigint")
     models_plan.save_models(models, root)
     back = {r.model_path: r.spec_id for r in models_plan.load_models(spark, root, ["p/m", "p/n"]).collect()}

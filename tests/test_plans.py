@@ -2,7 +2,7 @@
 
 from pricelab import jobs, session
 from pricelab.schemas import PRICE_SCHEMA
-from pricelab.sources.prices import in_range
+from pricelab.sources.prices import stored_range
 from pricelab.sources.tables import read_table
 from tests.frames import data_dir
 
@@ -21,7 +21,7 @@ def test_matrix_plan_is_partitioned_and_jvm_side(spark):
 def test_ranged_scan_prunes_year_partitions(spark):
     path = session.fresh_dir(spark, "years")
     jobs.table_write(spark, data_dir("sf0.001"), out_path=path).count()
-    df = in_range(read_table(spark, path, PRICE_SCHEMA), "2020-01-01", "2021-01-01")
+    df = stored_range(read_table(spark, path, PRICE_SCHEMA), "2020-01-01", "2021-01-01")
     plan = _plan(df)
     assert "PartitionFilters: [" in plan and "year#" in plan.split("PartitionFilters: [")[1].split("]")[0]
 
