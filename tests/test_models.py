@@ -116,7 +116,7 @@ def test_train_then_predict_and_runner_restart(spark):
 
 
 def test_prediction_uses_what_the_model_was_trained_on(spark):
-    d = data_dir("sf0.01")
+    d = data_dir("sf0.1")
     root = session.fresh_dir(spark, "models")
     jobs.train_and_save(spark, d, models_root=root).count()
     bars, specs = tables.load(spark, d, "price_history"), tables.load(spark, d, "model_specs")
@@ -127,9 +127,9 @@ def test_prediction_uses_what_the_model_was_trained_on(spark):
 
 
 def test_an_invalid_spec_runs_once_it_is_mended(spark):
-    d = data_dir("sf0.01")
+    d = data_dir("sf0.1")
     bars, specs = tables.load(spark, d, "price_history"), tables.load(spark, d, "model_specs")
-    one = valid_specs(specs, bars, ("EVALUATE",), ("linear",)).select(*specs.columns).limit(1)
+    one = valid_specs(specs, bars, ("EVALUATE",)).select(*specs.columns).limit(1)
     one = session.cut_lineage(one)
     root = session.fresh_dir(spark, "runs")
     broken = one.withColumn("features", F.array(F.lit(None).cast("string")))
