@@ -17,10 +17,6 @@ from pricelab.settings import HORIZON, SECURITY, WINDOWS, feature_names
 from pricelab.sources.prices import DateLike, as_date, clean_range, in_range
 
 
-class MatrixIntegrityError(AssertionError):
-    """Attaching the security changed a target's row count, or a target has no rows."""
-
-
 def default_features(bars: DataFrame, security: str = SECURITY,
                      windows: Iterable[int] = WINDOWS) -> DataFrame:
     """The security's open, its averages and the averages' returns on each target's calendar.
@@ -53,13 +49,6 @@ def integrity_report(base: DataFrame, bars: DataFrame, security: str = SECURITY)
             .select("symbol", "base_rows", "joined_rows", "ok"))
 
 
-def check_integrity(base: DataFrame, bars: DataFrame, security: str = SECURITY) -> None:
-    """Raise when attaching the security would change some target's row count."""
-    bad = integrity_report(base, bars, security).where(~F.col("ok")).limit(5).collect()
-    if bad:
-        raise MatrixIntegrityError(f"row counts change when joining {security}: {bad}")
-
-
 def design_matrix(bars: DataFrame, security: str = SECURITY, horizon: int = HORIZON,
                   start: DateLike | None = None, end: DateLike | None = None,
                   windows: Iterable[int] = WINDOWS, deduplicate: bool = True,

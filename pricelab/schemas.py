@@ -71,16 +71,6 @@ INSTRUMENT_SCHEMA = T.StructType([
     T.StructField("delisted_on", T.DateType()),
 ])
 
-# Stored fitted model: one row per model, terms and coefficients in input order.
-MODEL_SCHEMA = T.StructType([
-    T.StructField("spec_id", T.LongType()),
-    T.StructField("model_type", T.StringType()),
-    T.StructField("terms", T.ArrayType(T.StringType())),
-    T.StructField("coefficients", T.ArrayType(T.DoubleType())),
-    T.StructField("intercept", T.DoubleType()),
-    T.StructField("n", T.LongType()),
-])
-
 TABLE_SCHEMAS = {
     "price_history": PRICE_SCHEMA,
     "quote_fetches": QUOTE_SCHEMA,
