@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelab.llm.text import WordHashes, join_hot, split_words, stored
+from pricelab.llm.text import WordHashes, split_words, stored
 from pricelab.session import ship_package
 
 STATES = 6
