@@ -4,12 +4,14 @@ Documents are posted under the (coordinate, value) pairs of their signatures.
 Two documents that agree on enough coordinates must meet within a short prefix
 of them, so only the prefix is posted. Documents that meet have their collisions
 counted over the whole signature, and what passes is confirmed on full shingle
-sets. Equal sets are merged first, so copies cost one posting.
+sets. Long lists are compared block by block inside tasks, which return only the
+links that connect their members, so rows do not grow with the square of a list.
+Equal sets are merged first, so copies cost one posting.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,9 @@ from pricelab.session import ship_package
 COORDINATES = 32
 LEAST_MATCHES = 16
 SHORT_LIST = 12
-DEPTH = 2
+#: Rows a block holds for each block of its list or class.
+LIST_SHARE = 1024
+CLASS_SHARE = 4
 
 
 def _shingle_set(hashes: WordHashes, text: str | None, size: int) -> np.ndarray:
@@ -61,35 +65,83 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, items array<long>")
 
 
-def _posted(kinds: DataFrame, depth: int) -> DataFrame:
-    """Postings of each document under its prefix; ``depth`` further coordinates narrow a key."""
+def _postings(kinds: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, key, n): each document under its prefix, with the length of the list, for lists of two or more."""
     prefix = COORDINATES - LEAST_MATCHES + 1
-    parts = [F.col("signature")[(F.col("i") + d) % COORDINATES] for d in range(depth + 1)]
-    return (kinds.select("doc_id", "n_shingles", "signature", F.explode(F.sequence(F.lit(0), F.lit(prefix - 1))).alias("i"))
-            .select("doc_id", "n_shingles", F.xxhash64("i", *parts).alias("key")))
+    posted = (kinds.select("doc_id", "n_shingles", F.posexplode(F.slice("signature", 1, prefix)).alias("i", "value"))
+              .select("doc_id", "n_shingles", F.xxhash64("i", "value").alias("key")))
+    return posted.join(posted.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key")
 
 
-def _candidates(kinds: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of documents that meet in some list, a < b.
+def _short_pairs(postings: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of documents that meet in a list of up to ``SHORT_LIST``, a < b."""
+    near = (F.col("x.n_shingles") * 100 >= F.col("y.n_shingles") * percent) & (F.col("y.n_shingles") * 100 >= F.col("x.n_shingles") * percent)
+    return (postings.where(F.col("n") <= SHORT_LIST).groupBy("key").agg(F.collect_list(F.struct("doc_id", "n_shingles")).alias("docs"))
+            .select("docs", F.explode("docs").alias("x")).select("x", F.explode("docs").alias("y"))
+            .where((F.col("x.doc_id") < F.col("y.doc_id")) & near)
+            .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
+
 
-    In lists of up to ``SHORT_LIST`` documents each is paired with each. Longer
-    lists are narrowed by ``DEPTH`` further coordinates, which near copies share
-    and documents with only a passage in common do not. There each document is
-    paired with the list's first one, so pairs grow with the documents.
+def _dealt(rows: DataFrame, share: int) -> DataFrame:
+    """``rows`` with groups (x, y) in which every two rows of a key meet; ``n`` is the number of rows of the key.
+
+    A key is cut into about sqrt(n / share) blocks and every two blocks form a
+    group, so no task holds all rows of a large key.
     """
-    first = _posted(kinds, 0)
-    sizes = first.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    short = first.join(sizes.where(F.col("n") <= SHORT_LIST).select("key"), "key", "left_semi")
-    near = (F.col("x.n_shingles") * 100 >= F.col("y.n_shingles") * percent) & (F.col("y.n_shingles") * 100 >= F.col("x.n_shingles") * percent)
-    met = (short.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("doc_id", "n_shingles"))).alias("docs"))
-           .select("docs", F.explode("docs").alias("x")).select("x", F.explode("docs").alias("y"))
-           .where((F.col("x.doc_id") < F.col("y.doc_id")) & near)
-           .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
-    long = _posted(kinds, DEPTH)
-    heads = long.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("a")).where(F.col("n") > 1).select("key", "a")
-    starred = (join_hot(long, heads, "key", spread="doc_id", how="inner").where("a < doc_id")
-               .select("a", F.col("doc_id").alias("b")))
-    return met.unionByName(starred).distinct()
+    return (rows.withColumn("blocks", F.ceil(F.sqrt(F.col("n") / share)).cast("int"))
+            .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("blocks = 1 or block <> other")
+            .withColumn("x", F.least("block", "other")).withColumn("y", F.greatest("block", "other")))
+
+
+def _spanning(ids: np.ndarray, alike: Callable[[int, np.ndarray], np.ndarray]) -> pd.DataFrame:
+    """Links (a, b) that join the same members as all links found by ``alike(member, others)``, but fewer than members."""
+    links, left = [(ids[:0], ids[:0])], np.arange(len(ids))
+    while len(left):
+        queue, left = [left[0]], left[1:]
+        while queue and len(left):
+            member = queue.pop()
+            near = alike(member, left)
+            found, left = left[near], left[~near]
+            links.append((np.full(len(found), ids[member]), ids[found]))
+            queue.extend(found)
+    return pd.DataFrame({"a": np.concatenate([a for a, _ in links]), "b": np.concatenate([b for _, b in links])})
+
+
+def _long_classes(postings: DataFrame, kinds: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, component) of documents that longer lists connect by signatures alike."""
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        coordinates, sizes = np.stack(group["signature"]).T.copy(), group["n_shingles"].to_numpy()
+
+        def alike(one: int, others: np.ndarray) -> np.ndarray:
+            same = (coordinates[:, others] == coordinates[:, one:one + 1]).sum(axis=0) >= LEAST_MATCHES
+            return same & (np.minimum(sizes[others], sizes[one]) * 100 >= np.maximum(sizes[others], sizes[one]) * percent)
+
+        return _spanning(group["doc_id"].to_numpy(), alike)
+
+    members = postings.where(F.col("n") > SHORT_LIST).select("doc_id", "key", "n").join(kinds.select("doc_id", "n_shingles", "signature"), "doc_id")
+    groups = _dealt(members, LIST_SHARE).select("key", "x", "y", "doc_id", "n_shingles", "signature").groupBy("key", "x", "y")
+    return components(groups.applyInPandas(run, "a long, b long")).withColumnRenamed("node", "doc_id")
+
+
+def _class_links(classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join all documents of a class connected by similar shingle sets."""
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        sizes = group["items"].map(len).to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        kinds, items = np.unique(np.concatenate(group["items"].to_list()), return_inverse=True)
+
+        def alike(one: int, others: np.ndarray) -> np.ndarray:
+            held = np.zeros(len(kinds), bool)
+            held[items[starts[one]:starts[one] + sizes[one]]] = True
+            shared = np.add.reduceat(held[items], starts, dtype=np.int64)[others]
+            return shared * 100 >= percent * (sizes[one] + sizes[others] - shared)
+
+        return _spanning(group["doc_id"].to_numpy(), alike)
+
+    members = classes.join(classes.groupBy("component").agg(F.count("*").alias("n")), "component")
+    groups = _dealt(members, CLASS_SHARE).select("component", "x", "y", "doc_id").join(sets, "doc_id").groupBy("component", "x", "y")
+    return groups.applyInPandas(run, "a long, b long")
 
 
 def _matches(a: Column, b: Column) -> Column:
@@ -97,20 +149,20 @@ def _matches(a: Column, b: Column) -> Column:
 
 
 def near_duplicate_links(docs: DataFrame, kinds: DataFrame, size: int, percent: int) -> DataFrame:
-    """Confirmed links (a, b) between documents with different shingle sets."""
-    met = _candidates(kinds, percent)
-    left = kinds.select(F.col("doc_id").alias("a"), F.col("signature").alias("sa"), F.col("n_shingles").alias("na"))
-    right = kinds.select(F.col("doc_id").alias("b"), F.col("signature").alias("sb"), F.col("n_shingles").alias("nb"))
-    pairs = (met.join(right, "b").join(left, "a")
-             .where((_matches(F.col("sa"), F.col("sb")) >= LEAST_MATCHES)
-                    & (F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent)).select("a", "b"))
-    pairs = stored(pairs, "pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    """Confirmed links (a, b) that join all near copies with different shingle sets."""
+    postings = _postings(kinds)
+    left = kinds.select(F.col("doc_id").alias("a"), F.col("signature").alias("sa"))
+    right = kinds.select(F.col("doc_id").alias("b"), F.col("signature").alias("sb"))
+    pairs = stored(_short_pairs(postings, percent).join(right, "b").join(left, "a")
+                   .where(_matches(F.col("sa"), F.col("sb")) >= LEAST_MATCHES).select("a", "b"), "pairs")
+    classes = stored(_long_classes(postings, kinds, percent), "classes")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(classes.select("doc_id")).distinct()
     sets = stored(shingle_sets(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi"), size), "sets")
     shared = F.size(F.array_intersect("ia", "ib"))
-    return (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("items").alias("ib")), "b")
-            .join(sets.select(F.col("doc_id").alias("a"), F.col("items").alias("ia")), "a")
-            .where(shared * 100 >= percent * (F.size("ia") + F.size("ib") - shared)).select("a", "b"))
+    confirmed = (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("items").alias("ib")), "b")
+                 .join(sets.select(F.col("doc_id").alias("a"), F.col("items").alias("ia")), "a")
+                 .where(shared * 100 >= percent * (F.size("ia") + F.size("ib") - shared)).select("a", "b"))
+    return confirmed.unionByName(_class_links(classes, sets, percent))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

@@ -39,6 +39,18 @@ def test_near_copies_share_the_smallest_id(docs):
     assert all(kept == (i == component) for i, (component, kept) in got.items())
 
 
+def test_copies_of_a_text_in_the_middle_are_one_class(spark):
+    texts = []
+    for _ in range(60):
+        words = LONG.split()
+        for at in range(20, 400, 50):
+            words[at + RANDOM.randrange(-15, 15)] = f"new{RANDOM.random()}"
+        texts.append(" ".join(words))
+    texts[30] = LONG
+    copies = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates(copies).collect()} == {0}
+
+
 def test_items_are_found_inside_long_texts(spark, docs):
     item = " ".join(LONG.split()[150:180])
     items = spark.createDataFrame([(1, item), (2, "none of these words occur in any text"), (3, None), (4, "")], "item_id long, text string")
