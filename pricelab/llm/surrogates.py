@@ -15,7 +15,7 @@ from pricelab.llm.text import bind, join_hot, stored
 #: Kinds of personal data and secrets, tried in this order at each place.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "secret": r"(?<!\w)(?:[0-9a-f]{32,128}|AKIA[0-9A-Z]{16}|gh[pousr]_\w{36})(?!\w)",
+    "secret": r"(?<!\w)(?:[0-9A-Fa-f]{32,128}|AKIA[0-9A-Z]{16}|gh[pousr]_\w{36})(?!\w)",
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w)",
     "card": r"(?<!\w)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
@@ -43,7 +43,8 @@ def _canonical(kind: Column, value: Column) -> Column:
     """What forms of one entity have in common: the digits, the lower-case text, or the name without its title."""
     return (F.when(kind.isin("phone", "card", "ssn"), F.regexp_replace(value, r"\D", ""))
             .when(kind.isin("man", "woman"), F.regexp_replace(value, r"^\S+ ", ""))
-            .when(kind == "iban", F.regexp_replace(value, " ", "")).when(kind == "email", F.lower(value)).otherwise(value))
+            .when(kind == "iban", F.regexp_replace(value, " ", ""))
+            .when((kind == "email") | (kind == "secret") & value.rlike("^[0-9A-Fa-f]+$"), F.lower(value)).otherwise(value))
 
 
 def _pick(words: str, at: Column) -> Column:
@@ -74,12 +75,13 @@ def _surrogate(key: str, kind: Column, entity: Column, tries: Column) -> Column:
 
 
 def _render(kind: Column, value: Column, surrogate: Column) -> Column:
-    """The surrogate in the written form of ``value``: its separators, or its title."""
+    """The surrogate in the written form of ``value``: its separators, its title, or a secret's capitals."""
     start = F.struct(F.lit("").alias("text"), F.lit(1).alias("at"))
     filled = F.aggregate(F.split(value, ""), start, lambda s, c: F.when(c.rlike("[A-Z0-9]"), F.struct(
         F.concat(s["text"], surrogate.substr(s["at"], F.lit(1))).alias("text"), (s["at"] + 1).alias("at")))
         .otherwise(F.struct(F.concat(s["text"], c).alias("text"), s["at"].alias("at"))), lambda s: s["text"])
-    return (F.when(kind.isin("phone", "card", "ssn", "iban"), filled)
+    cased = F.array_join(F.zip_with(F.split(value, ""), F.split(surrogate, ""), lambda v, s: F.when(v.rlike("[A-Z]"), F.upper(s)).otherwise(s)), "")
+    return (F.when(kind.isin("phone", "card", "ssn", "iban"), filled).when(kind == "secret", cased)
             .when(kind.isin("man", "woman"), F.concat(F.regexp_extract(value, r"^\S+ ", 0), surrogate)).otherwise(surrogate))
 
 

@@ -91,6 +91,17 @@ def test_surrogates_keep_identity_and_form(spark):
     assert mails[0] == mails[1] != "a.b@mail.example.com"
 
 
+def test_secrets_in_capitals_are_replaced_in_capitals(spark):
+    # Invented keys.
+    small = "0123456789abcdef" * 2 + "0badcafe"
+    mixed = small[:20].upper() + small[20:]
+    text = f'token = "{small.upper()}" or {small} or {mixed}'
+    out = replace_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string"), "key").first()
+    capitals, new, both = out.text[9:49], out.text[54:94], out.text[98:]
+    assert out.n_entities == 3 and new != small and new == new.lower()
+    assert capitals == new.upper() and both == new[:20].upper() + new[20:]
+
+
 def test_frequent_lines_deplete_a_text(spark):
     shared, own = " ".join(f"s{i}" for i in range(60)), lambda i: " ".join(chr(0x4E00 + i) + chr(97 + k) for k in range(20))
     rows = [(i, f"{shared}\n{own(i)}", "host") for i in range(30)] + [(99, " ".join(f"q{i}" for i in range(60)), "host"), (100, None, None)]
