@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricelab.llm.bpe import encode_documents
 from pricelab.llm.decontaminate import find_contamination
+from pricelab.llm.filter_audit import audit_filters
 from pricelab.llm.frequent_lines import apply_line_rules
 from pricelab.llm.hidden_markov import score_texts
 from pricelab.llm.licences import find_licences
@@ -89,3 +90,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     index = fit_examples(docs, _table(spark, tables_dir, "labels").where(remainder("doc_id", 5) != 0))
     return score_toxicity(docs, index).select("doc_id", (remainder("doc_id", 5) == 0).alias("held_out"), "score",
                                               (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five text filters removes in every order of application, per source."""
+    return audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
