@@ -16,7 +16,7 @@ from pricelab import session
 from pricelab.functions.dates import whole_days_between, year_start
 from pricelab.functions.symbols import plain_symbol, vendor_key
 from pricelab.operators import binning, categories, correlation, curves, regression, series
-from pricelab.plans import calendar, matrix, runs, splits, storage
+from pricelab.plans import calendar, corrections, matrix, runs, splits, storage
 from pricelab.plans import ingest as ingest_plan
 from pricelab.plans import models as models_plan
 from pricelab.plans import specs as specs_plan
@@ -64,6 +64,16 @@ def missing_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calendar.missing_weekdays(_bars(spark, tables_dir))
 
 
+def backfill_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbols and years that a backfill must request to complete the stored bars."""
+    return calendar.backfill_plan(tables.load(spark, tables_dir, "instruments"), _bars(spark, tables_dir))
+
+
+def interval_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly and monthly bars of every symbol, built from the daily ones."""
+    return calendar.interval_bars(_clean_bars(spark, tables_dir))
+
+
 def calendar_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar parts, neighbouring days and a yyyyMMdd key of every stored date."""
     return calendar.stored_calendar(_bars(spark, tables_dir))
@@ -271,6 +281,12 @@ def table_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regression.simple_regression(_clean_bars(spark, tables_dir), ["symbol"], "close", "open")
 
 
+def price_regression(spark: SparkSession, tables_dir: str, y: str = "close", xs=("open", "high", "low"),
+                     intercepts=(True, False)) -> DataFrame:
+    """Per symbol, least squares of one price on several, with and without intercept."""
+    return regression.least_squares(_clean_bars(spark, tables_dir), ["symbol"], y, xs, intercepts)
+
+
 # --- categories ------------------------------------------------------------------------
 
 def category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -590,6 +606,11 @@ def price_history_dedup(spark: SparkSession, table_path: str) -> DataFrame:
     return ingest_plan.repair_price_table(spark, table_path)
 
 
+def prices_correct(spark: SparkSession, tables_dir: str, table_path: str, audit_path: str | None = None) -> DataFrame:
+    """Give the bars stored at ``table_path`` the vendor's latest values; old and new ones go to ``audit_path``."""
+    return corrections.correct_prices(spark, _candidates(spark, tables_dir), table_path, audit_path or session.fresh_dir(spark, "corrections"))
+
+
 def table_write(spark: SparkSession, tables_dir: str, out_path: str | None = None,
                 mode: str = "overwrite") -> DataFrame:
     """Write the stored bars partitioned by year to a folder and read them back by name."""
@@ -610,6 +631,11 @@ def design_matrix_load(spark: SparkSession, saved_path: str, start="2019-01-01",
     return storage.load_design_matrix(spark, saved_path, start, end)
 
 
+def design_matrix_refresh(spark: SparkSession, tables_dir: str, table_path: str, matrix_path: str) -> DataFrame:
+    """Add newly delivered bars to the price table and bring the matrix saved at ``matrix_path`` up to date."""
+    return storage.refresh_design_matrix(spark, _candidates(spark, tables_dir), table_path, matrix_path)
+
+
 # --- streams --------------------------------------------------------------------------------
 
 def quote_stream_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None,

@@ -1,7 +1,8 @@
-"""Generic table reads and writes with declared schemas."""
+"""Generic table reads and writes with declared schemas, and replacements that survive a stop."""
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -15,8 +16,10 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     """Read a table by path with an explicit schema, columns in schema order.
 
     A year-partitioned folder puts the partition column last on read; selecting
-    by name restores the declared order.
+    by name restores the declared order. A replacement of the table that a stop
+    interrupted is finished first.
     """
+    finish_replacement(spark, path)
     df = spark.read.format(fmt).schema(schema).load(path)
     return df.select(*schema.fieldNames())
 
@@ -40,57 +43,77 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, name), TABLE_SCHEMAS[name])
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """:func:`read_table`, with no rows where nothing is stored at ``path``."""
+    finish_replacement(spark, path)
+    return read_table(spark, path, schema) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def _located(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path on it."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = _located(spark, path)
     return fs.exists(jpath)
 
 
 def _move(spark: SparkSession, source: str, target: str) -> None:
-    jvm = spark.sparkContext._jvm
-    src, dst = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
-    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, src = _located(spark, source)
+    dst = _located(spark, target)[1]
     fs.mkdirs(dst.getParent())
     if not fs.rename(src, dst):
         raise OSError(f"cannot move {source} to {target}")
 
 
-def _swap(spark: SparkSession, path: str, new: str, old: str) -> None:
-    """Put ``new`` in the place of ``path``, which moves to ``old``; either may be missing."""
-    held = path_exists(spark, path)
-    if held:
-        _move(spark, path, old)
-    try:
-        if path_exists(spark, new):
-            _move(spark, new, path)
-    except Exception:
-        if held:
-            _move(spark, old, path)
-        raise
-
-
 def replace_table(df: DataFrame, path: str) -> str:
     """Store ``df`` at ``path`` once it is completely written.
 
-    The new copy is written beside the old one and takes its place at the end, so
-    a job that fails leaves the old table whole. The replaced copy is kept in the
-    returned folder, ``<path>.old-<id>``, for its owner to delete.
+    The new copy is written beside the old one. Then the moves that put it in place
+    are noted in ``<path>.moves`` and made. A job that fails before the note leaves
+    the old table whole; after it, the next read or write finishes the moves. The
+    replaced copy is kept in the returned folder, ``<path>.old-<id>``, for its owner
+    to delete. One job at a time may replace a table.
     """
     return _replace(df, path, [""], [])
 
 
-def replace_partitions(df: DataFrame, path: str, column: str, values: Sequence) -> str:
-    """Like :func:`replace_table`, for the partitions of ``path`` with these values of ``column`` only."""
+def replace_partitions(df: DataFrame, path: str, column: str, values: Sequence, also: Sequence[tuple[str, str]] = ()) -> str:
+    """Like :func:`replace_table`, for the partitions of ``path`` with these values of ``column`` only.
+
+    ``also`` names complete folders and where to move them in the same step.
+    """
     folders = [f"/{column}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for v in values]
-    return _replace(df, path, folders, [column])
+    return _replace(df, path, folders, [column], also)
 
 
-def _replace(df: DataFrame, path: str, folders: Sequence[str], partition_by: Sequence[str]) -> str:
-    path, mark = path.rstrip("/"), uuid.uuid4().hex
-    new, old = f"{path}.new-{mark}", f"{path}.old-{mark}"
+def _replace(df: DataFrame, path: str, folders: Sequence[str], partition_by: Sequence[str], also: Sequence[tuple[str, str]] = ()) -> str:
+    spark, path, mark = df.sparkSession, path.rstrip("/"), uuid.uuid4().hex
+    new, old, draft = f"{path}.new-{mark}", f"{path}.old-{mark}", f"{path}.draft-{mark}"
     write_table(df, new, partition_by=partition_by)
+    moves = list(also)
     for folder in folders:
-        _swap(df.sparkSession, path + folder, new + folder, old + folder)
+        moves += [(a + folder, b + folder) for a, b in ((path, old), (new, path)) if path_exists(spark, a + folder)]
+    fs, jpath = _located(spark, draft)
+    out = fs.create(jpath)
+    out.write(bytearray(json.dumps({"moves": moves, "done": f"{old}/_moves"}).encode()))
+    out.close()
+    _move(spark, draft, f"{path}.moves/{mark}")
+    finish_replacement(spark, path)
     return old
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Make the moves noted for ``path`` that are still due: those whose target is missing."""
+    fs, notes = _located(spark, f"{path.rstrip('/')}.moves")
+    if not fs.exists(notes):
+        return
+    for note in [status.getPath().toString() for status in fs.listStatus(notes)]:
+        plan = json.loads(spark.read.text(note, wholetext=True).first()[0])
+        for source, target in plan["moves"]:
+            if not path_exists(spark, target):
+                _move(spark, source, target)
+        _move(spark, note, plan["done"])
