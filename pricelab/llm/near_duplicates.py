@@ -29,6 +29,8 @@ SHORT_LIST = 12
 #: Rows a block holds for each block of its list or class.
 LIST_SHARE = 1024
 CLASS_SHARE = 4
+#: Rows of 64 bits in the map of wanted documents, at every size of the table.
+MAP_ROWS = 1 << 20
 
 
 def _shingle_set(hashes: WordHashes, text: str | None, size: int) -> np.ndarray:
@@ -65,6 +67,20 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, items array<long>")
 
 
+def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(doc_id, text) of the documents in ``wanted``.
+
+    A bitmap of hashed ids, never larger than ``MAP_ROWS`` rows, drops most other
+    texts where they are read, so they are not shuffled for the exact join.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(64 * MAP_ROWS))
+    bits = (wanted.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at"))
+            .agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")))
+    likely = (docs.select("doc_id", "text", slot.alias("slot")).withColumn("at", F.shiftright("slot", 6)).join(F.broadcast(bits), "at")
+              .where("getbit(bits, cast(slot % 64 as int)) = 1"))
+    return likely.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+
+
 def _postings(kinds: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, key, n): each document under its prefix, with the length of the list, for lists of two or more."""
     prefix = COORDINATES - LEAST_MATCHES + 1
@@ -157,7 +173,7 @@ def near_duplicate_links(docs: DataFrame, kinds: DataFrame, size: int, percent:
                    .where(_matches(F.col("sa"), F.col("sb")) >= LEAST_MATCHES).select("a", "b"), "pairs")
     classes = stored(_long_classes(postings, kinds, percent), "classes")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(classes.select("doc_id")).distinct()
-    sets = stored(shingle_sets(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi"), size), "sets")
+    sets = stored(shingle_sets(_texts_of(docs, needed), size), "sets")
     shared = F.size(F.array_intersect("ia", "ib"))
     confirmed = (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("items").alias("ib")), "b")
                  .join(sets.select(F.col("doc_id").alias("a"), F.col("items").alias("ia")), "a")
