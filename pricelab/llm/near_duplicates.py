@@ -68,17 +68,18 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(doc_id, text) of the documents in ``wanted``.
+    """(doc_id, text) of the documents in ``wanted``, which names each once.
 
     A bitmap of hashed ids, never larger than ``MAP_ROWS`` rows, drops most other
-    texts where they are read, so they are not shuffled for the exact join.
+    texts where they are read, so they are not shuffled for the exact join. That
+    is an inner join, as a semi join would be moved below the bitmap.
     """
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(64 * MAP_ROWS))
     bits = (wanted.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at"))
             .agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")))
     likely = (docs.select("doc_id", "text", slot.alias("slot")).withColumn("at", F.shiftright("slot", 6)).join(F.broadcast(bits), "at")
               .where("getbit(bits, cast(slot % 64 as int)) = 1"))
-    return likely.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    return likely.select("doc_id", "text").join(wanted, "doc_id")
 
 
 def _postings(kinds: DataFrame) -> DataFrame:
