@@ -16,7 +16,7 @@ from pricelab import session
 from pricelab.functions.dates import whole_days_between, year_start
 from pricelab.functions.symbols import plain_symbol, vendor_key
 from pricelab.operators import binning, categories, correlation, curves, regression, series
-from pricelab.plans import calendar, corrections, matrix, runs, splits, storage
+from pricelab.plans import calendar, corrections, custom, forecast, matrix, runs, screen, splits, storage
 from pricelab.plans import ingest as ingest_plan
 from pricelab.plans import models as models_plan
 from pricelab.plans import specs as specs_plan
@@ -515,6 +515,28 @@ def pooled_logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(list(zip(terms, values)), "term string, coefficient double")
 
 
+def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each target's direction model, retrained for every year on all earlier bars and judged on that year."""
+    return forecast.walk_forward(_clean_bars(spark, tables_dir))
+
+
+def pooled_forecast(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """One direction model over all targets, stored, loaded again and used to score every bar."""
+    return forecast.pooled_forecast(spark, _clean_bars(spark, tables_dir), model_path or session.fresh_dir(spark, "pooled"))
+
+
+def security_screen(spark: SparkSession, tables_dir: str, targets=("AUDUSD", "EURUSD"),
+                    start="2008-01-01", end="2023-01-01") -> DataFrame:
+    """ROC area of every other security's 31 features for each target's direction."""
+    return screen.screen_securities(prices.clean_range(_bars(spark, tables_dir), start, end), targets)
+
+
+def custom_feature_evaluate(spark: SparkSession, tables_dir: str, features=(custom.DAY_RANGE, custom.WEEKDAY)) -> DataFrame:
+    """What user-defined features add to each valid logistic evaluation spec's model."""
+    bars = _bars(spark, tables_dir)
+    return custom.evaluate_features(specs_plan.valid_specs(_specs(spark, tables_dir), bars, ("EVALUATE",), ("logistic",)), bars, features)
+
+
 # --- ingest -------------------------------------------------------------------------------
 
 def _quotes(spark, tables_dir):

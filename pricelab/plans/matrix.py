@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelab.functions.guarded import all_numbers
-from pricelab.plans.features import apply_features, default_feature_set
+from pricelab.plans.features import Feature, apply_features, default_feature_set, output_columns
 from pricelab.operators.series import (attach_security_price, finish_label, label_columns,
                                        security_features)
 from pricelab.schemas import BAR_COLUMNS
@@ -52,8 +52,8 @@ def integrity_report(base: DataFrame, bars: DataFrame, security: str = SECURITY)
 def design_matrix(bars: DataFrame, security: str = SECURITY, horizon: int = HORIZON,
                   start: DateLike | None = None, end: DateLike | None = None,
                   windows: Iterable[int] = WINDOWS, deduplicate: bool = True,
-                  strict: bool = True) -> DataFrame:
-    """Labelled bars of every symbol other than ``security`` with its 31 features.
+                  strict: bool = True, extra: Sequence[Feature] = ()) -> DataFrame:
+    """Labelled bars of every symbol other than ``security`` with its 31 features and any ``extra`` ones.
 
     Order of work: restrict to ``[start, end)``, join the security's open,
     compute label look-ahead, averages and returns over the target's rows, then
@@ -75,7 +75,7 @@ def design_matrix(bars: DataFrame, security: str = SECURITY, horizon: int = HORI
     price, averages, rets = default_feature_set(b, security, windows, max_days=_span_days(start, end))
     joined = apply_features(targets, [price])
     labelled = joined.withColumns(label_columns("open", horizon))
-    feats = apply_features(labelled, [averages, rets])
+    feats = apply_features(labelled, [averages, rets, *extra])
     if strict:
         feats = feats.withColumn("_joined_n", F.count(F.lit(1)).over(whole))
         msg = F.concat(F.lit("row count of "), F.col("symbol"), F.lit(f" changed when joining {security}"))
@@ -83,7 +83,7 @@ def design_matrix(bars: DataFrame, security: str = SECURITY, horizon: int = HORI
         ok = F.when(F.col("_joined_n") != F.col("_base_n"), F.raise_error(msg)).otherwise(F.lit(True))
         feats = feats.where(ok.cast("boolean"))
     out = finish_label(feats)
-    return out.select(*BAR_COLUMNS, "label", *feature_names(security, windows))
+    return out.select(*BAR_COLUMNS, "label", *feature_names(security, windows), *output_columns(extra))
 
 
 def _span_days(start: DateLike | None, end: DateLike | None) -> int | None:
