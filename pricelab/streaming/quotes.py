@@ -23,11 +23,15 @@ MICROS_PER_DAY = 86_400_000_000
 
 def quote_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
                  files_per_batch: int | None = None) -> DataFrame:
-    """Vendor response files of a folder as a stream, in file order, with the declared schema."""
-    reader = spark.readStream.format("parquet").schema(QUOTE_SCHEMA).option("pathGlobFilter", file_glob)
+    """Vendor responses of a folder as a stream, in file order, with the declared schema.
+
+    What matches ``file_glob`` may be single files or tables of several part files.
+    """
+    reader = spark.readStream.format("parquet").schema(QUOTE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(source_dir)
+    # In braces a plain file name is a pattern too; Spark takes any other streamed path for a folder.
+    return reader.load(f"{source_dir.rstrip('/')}/{{{file_glob}}}")
 
 
 def _changes_writer(changes_dir: str):

@@ -46,3 +46,13 @@ def test_monitor_counts_each_row_once_across_restart(spark):
     streams.start_late_monitor(full, f"{work}/checkpoint", f"{work}/changes").awaitTermination()
     total = streams.monitor_table(spark, f"{work}/changes").groupBy().sum("rows").first()[0]
     assert total == jobs._quotes(spark, d).count()
+
+
+def test_streams_read_a_table_of_several_part_files(spark):
+    d = data_dir("sf0.001")
+    landing = session.fresh_dir(spark, "parts")
+    for name in ("quote_fetches", "fetch_requests"):
+        spark.read.parquet(f"{d}/{name}.parquet").repartition(3).write.parquet(f"{landing}/{name}.parquet")
+    for job in (jobs.late_quote_monitor, jobs.quote_stream_ingest):
+        got, want = job(spark, landing).toPandas(), job(spark, d).toPandas()
+        assert len(want) and same_rows(got, want) is None
