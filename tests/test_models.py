@@ -152,3 +152,21 @@ def test_shared_model_path_keeps_one_model(spark):
     models_plan.save_models(models, root)
     back = {r.model_path: r.spec_id for r in models_plan.load_models(spark, root, ["p/m", "p/n"]).collect()}
     assert back == {"p/m": 2, "p/n": 3}
+
+
+def test_a_model_without_training_rows_predicts_nothing(spark):
+    d = data_dir("sf0.001")
+    bars, specs = tables.load(spark, d, "price_history"), tables.load(spark, d, "model_specs")
+    target = bars.where("symbol <> 'SPY'").agg(F.min("symbol")).first()[0]
+    # Two specs made up for the test: one trains on years without bars, one predicts with its model.
+    rows = [(i, p, target, "SPY", [], "logistic", "models/early", *dates) for i, p, dates in
+            ((1, "TRAIN", ("1990-01-01", "1991-01-01", None)), (2, "PREDICT", (None, None, "2020-01-01")))]
+    made = spark.createDataFrame(rows, "spec_id long, process string, target string, security string, features array<string>, "
+                                       "model_type string, model_path string, train_from string, train_to string, prediction_date string")
+    have = {c: F.col(c) for c in made.columns}
+    made = made.select(*[have.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in specs.schema])
+    root = session.fresh_dir(spark, "models")
+    assert models_plan.train_specs(made, bars, root).count() == 0
+    assert models_plan.predict_specs(made, bars, root).count() == 0
+    outcomes = run_specs(spark, made, bars, session.fresh_dir(spark, "runs")).collect()
+    assert sorted((r.spec_id, r.outcome) for r in outcomes) == [(1, "done"), (2, "done")]
