@@ -1,16 +1,20 @@
 """Equal-frequency bins and weight of evidence of a feature against a binary label.
 
 Input is long form: key columns, ``date``, ``value`` and ``label`` (0.0 or 1.0).
-A group is one combination of the key columns, e.g. (symbol, feature).
+A group is one combination of the key columns, e.g. (symbol, feature). Bins are
+also found from one row per date with a column for each feature.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelab.operators.grouped import per_series
 from pricelab.settings import WOE_BINS
 
 
@@ -39,6 +43,26 @@ def equal_frequency_bins(long: DataFrame, keys: Sequence[str], k: int = WOE_BINS
     return out.withColumn("bin", bin_.cast("int")).drop("_i", "_n")
 
 
+def feature_bins(rows: DataFrame, keys: Sequence[str], features: Sequence[str], k: int = WOE_BINS) -> DataFrame:
+    """:func:`equal_frequency_bins` of every feature of each series, from rows with a column per feature.
+
+    Gives (keys, feature, date, label, value, bin). The features hold no nulls.
+    """
+    def run(series: pa.Table, values: np.ndarray) -> dict:
+        n = series.num_rows
+        by_date = np.argsort(series["date"].cast(pa.int32()).to_numpy(), kind="stable")
+        values, i, (q, r) = values[:, by_date], np.arange(n), divmod(n, k)
+        big = r * (q + 1)
+        of_rank = np.where(i < big, i // (q + 1) + 1, r + (i - big) // max(q, 1) + 1).astype(np.int32)
+        bins = np.empty(values.shape, np.int32)
+        np.put_along_axis(bins, np.argsort(values, axis=1, kind="stable"), of_rank[None, :], axis=1)
+        every = pa.array(np.tile(by_date, len(values)))
+        return {"date": series["date"].combine_chunks().take(every), "label": series["label"].combine_chunks().take(every),
+                "value": values.ravel(), "bin": bins.ravel()}
+
+    return per_series(rows, keys, features, run, "date date, label double, value double, bin int", ("date", "label"))
+
+
 def bin_summary(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per bin: min, max, size and the counts of label 0.0 (``bi``) and 1.0 (``gi``)."""
     return (binned.groupBy(*keys, "bin")
@@ -58,6 +82,16 @@ def bin_class_counts(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
     return s.where((F.col("bi") > 0) & (F.col("gi") > 0)).select(*keys, "bin", "bi", "gi")
 
 
+def _weighed(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`bin_summary` with group totals and the weight of evidence, null for bins that lack a class."""
+    g = Window.partitionBy(*keys)
+    s = bin_summary(binned, keys).withColumns({"b": F.sum("bi").over(g), "g": F.sum("gi").over(g)})
+    odds = F.when((F.col("bi") > 0) & (F.col("gi") > 0), F.try_divide("bi", "gi"))
+    compat_den = F.floor(F.try_divide("g", "b"))
+    return s.withColumns({"woe": F.ln(F.try_divide(odds, F.try_divide("b", "g"))),
+                          "woe_compat": F.when(compat_den > 0, F.ln(F.try_divide(odds, compat_den)))})
+
+
 def woe_table(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Weight of evidence of each bin: ``ln((bi/gi) / (N0/N1))``.
 
@@ -66,14 +100,7 @@ def woe_table(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
     numbers. ``woe_compat`` divides by the integer quotient ``N1 div N0`` instead,
     null when that is zero; it differs from ``woe`` by a constant per group.
     """
-    s = bin_summary(binned, keys)
-    g = Window.partitionBy(*keys)
-    s = s.withColumns({"b": F.sum("bi").over(g), "g": F.sum("gi").over(g)})
-    odds = F.col("bi") / F.col("gi")
-    compat_den = F.floor(F.col("g") / F.col("b"))
-    return (s.where((F.col("bi") > 0) & (F.col("gi") > 0))
-            .withColumn("woe", F.ln(odds / (F.col("b") / F.col("g"))))
-            .withColumn("woe_compat", F.when(compat_den > 0, F.ln(odds / compat_den)))
+    return (_weighed(binned, keys).where((F.col("bi") > 0) & (F.col("gi") > 0))
             .select(*keys, "bin", "min", "max", "size", "bi", "gi", "b", "g", "woe", "woe_compat"))
 
 
@@ -97,9 +124,7 @@ def woe_linear_fit(woe: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def feature_linearity(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
     """R-squared of the woe line for every group, null when the group has no woe rows."""
-    groups = binned.select(*keys).distinct()
-    fit = woe_linear_fit(woe_table(binned, keys), keys).select(*keys, F.col("r2").alias("rsquared"))
-    return groups.join(fit, list(keys), "left")
+    return woe_linear_fit(_weighed(binned, keys), keys).select(*keys, F.col("r2").alias("rsquared"))
 
 
 def approx_bin_uppers(long: DataFrame, keys: Sequence[str], k: int = WOE_BINS,
@@ -115,3 +140,16 @@ def approx_bin_uppers(long: DataFrame, keys: Sequence[str], k: int = WOE_BINS,
     out = q.select(*keys, F.posexplode("_u").alias("_p", "upper"), "_max")
     return out.select(*keys, (F.col("_p") + 1).cast("int").alias("bin"),
                       F.when(F.col("_p") == k - 1, F.col("_max")).otherwise(F.col("upper")).alias("upper"))
+
+
+def feature_bin_uppers(rows: DataFrame, keys: Sequence[str], features: Sequence[str], k: int = WOE_BINS) -> DataFrame:
+    """:func:`approx_bin_uppers` of every feature of each series, from rows with a column per feature.
+
+    A series is bounded by its calendar, so its values are sorted and the bounds are exact.
+    """
+    def run(series: pa.Table, values: np.ndarray) -> dict:
+        bins = np.arange(1, k + 1)
+        last = np.minimum(np.ceil(bins / k * values.shape[1]).astype(int), values.shape[1]) - 1
+        return {"bin": np.tile(bins, len(values)).astype(np.int32), "upper": np.sort(values, axis=1)[:, last].ravel()}
+
+    return per_series(rows, keys, features, run, "bin int, upper double")

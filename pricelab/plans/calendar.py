@@ -57,10 +57,12 @@ def backfill_plan(instruments: DataFrame, bars: DataFrame) -> DataFrame:
     open_days = held.join(broadcast_if_small(listed.where(~F.col("pair")).select("symbol").distinct()), "symbol", "left_semi").select("date").distinct()
     last = held.agg(F.max("date")).first()[0]
     until = F.least(F.lit(last).cast("date"), F.date_sub("delisted_on", 1))
-    days = (listed.withColumn("until", until).where("listed_on <= until")
+    # A small table yields thousands of days per row, so its rows are dealt out before and stay apart.
+    tasks = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    days = (listed.repartition(tasks, "symbol").withColumn("until", until).where("listed_on <= until")
             .select("symbol", "pair", F.explode(F.sequence("listed_on", "until")).alias("date")))
-    due = (days.where(F.col("pair") & (F.weekday("date") < 5))
-           .unionByName(days.where(~F.col("pair")).join(broadcast_if_small(open_days), "date", "left_semi")).distinct())
+    due = (days.join(broadcast_if_small(open_days.withColumn("open", F.lit(True))), "date", "left")
+           .where(F.when(F.col("pair"), F.weekday("date") < 5).otherwise(F.col("open"))).select("symbol", "pair", "date").distinct())
     found = due.join(held.withColumn("held", F.lit(1)), ["symbol", "date"], "left")
     counts = found.groupBy("symbol", "pair", F.year("date").alias("year")).agg(F.count("*").alias("expected"), F.count("held").alias("stored"))
     return counts.where("stored < expected").select("symbol", "year", vendor_key(F.col("symbol"), F.col("pair")).alias("vendor_symbol"),

@@ -35,7 +35,6 @@ def screen_securities(bars: DataFrame, targets: Sequence[str], horizon: int = HO
             .join(prices, ["security", "date"], "left").repartition(*PAIR))
     names = feature_names("sec", windows)
     rows = security_features(rows, "sec_open", windows, PAIR).where(all_numbers(names))
-    values = F.array(*[F.struct(F.lit(n.removeprefix("sec_")).alias("feature"), F.round(n, digits).alias("score")) for n in names])
-    long = rows.select(*PAIR, "label", F.explode(values).alias("_v")).select(*PAIR, "label", "_v.*")
-    areas = curves.roc_areas(long, (*PAIR, "feature"))
+    scores = rows.select(*PAIR, "label", *[F.round(n, digits).alias(n.removeprefix("sec_")) for n in names])
+    areas = curves.feature_roc_areas(scores, PAIR, [n.removeprefix("sec_") for n in names])
     return areas.select(*PAIR, "feature", "roc_auc", (F.col("P") + F.col("N")).alias("n"), F.col("P").alias("positives"))
