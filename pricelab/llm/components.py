@@ -9,9 +9,12 @@ from pricelab.llm.text import join_hot, stored
 
 
 def _towards_least(links: DataFrame) -> DataFrame:
-    """Link every ``a`` and its neighbours ``b`` to the least of them."""
+    """Link every ``a`` and its neighbours ``b`` to the least of them.
+
+    There can be as many groups as documents, and the planner does not count their copies, so they are merged, not broadcast.
+    """
     least = links.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return join_hot(links, least, "a", spread="b", how="inner")
+    return join_hot(links, least.hint("merge"), "a", spread="b", how="inner")
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -7,6 +7,10 @@ counted over the whole signature, and what passes is confirmed on full shingle
 sets. Long lists are compared block by block inside tasks, which return only the
 links that connect their members, so rows do not grow with the square of a list.
 Equal sets are merged first, so copies cost one posting.
+
+Signatures and postings are joined by merging. Their rows are far larger and more
+numerous than Spark's planner expects of arrays, so it would broadcast tables
+that do not fit the driver.
 """
 
 from __future__ import annotations
@@ -87,7 +91,7 @@ def _postings(kinds: DataFrame) -> DataFrame:
     prefix = COORDINATES - LEAST_MATCHES + 1
     posted = (kinds.select("doc_id", "n_shingles", F.posexplode(F.slice("signature", 1, prefix)).alias("i", "value"))
               .select("doc_id", "n_shingles", F.xxhash64("i", "value").alias("key")))
-    return posted.join(posted.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key")
+    return posted.join(posted.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").hint("merge"), "key")
 
 
 def _short_pairs(postings: DataFrame, percent: int) -> DataFrame:
@@ -136,7 +140,7 @@ def _long_classes(postings: DataFrame, kinds: DataFrame, percent: int) -> DataFr
 
         return _spanning(group["doc_id"].to_numpy(), alike)
 
-    members = postings.where(F.col("n") > SHORT_LIST).select("doc_id", "key", "n").join(kinds.select("doc_id", "n_shingles", "signature"), "doc_id")
+    members = postings.where(F.col("n") > SHORT_LIST).select("doc_id", "key", "n").join(kinds.select("doc_id", "n_shingles", "signature").hint("merge"), "doc_id")
     groups = _dealt(members, LIST_SHARE).select("key", "x", "y", "doc_id", "n_shingles", "signature").groupBy("key", "x", "y")
     return components(groups.applyInPandas(run, "a long, b long")).withColumnRenamed("node", "doc_id")
 
@@ -170,7 +174,7 @@ def near_duplicate_links(docs: DataFrame, kinds: DataFrame, size: int, percent:
     postings = _postings(kinds)
     left = kinds.select(F.col("doc_id").alias("a"), F.col("signature").alias("sa"))
     right = kinds.select(F.col("doc_id").alias("b"), F.col("signature").alias("sb"))
-    pairs = stored(_short_pairs(postings, percent).join(right, "b").join(left, "a")
+    pairs = stored(_short_pairs(postings, percent).join(right.hint("merge"), "b").join(left.hint("merge"), "a")
                    .where(_matches(F.col("sa"), F.col("sb")) >= LEAST_MATCHES).select("a", "b"), "pairs")
     classes = stored(_long_classes(postings, kinds, percent), "classes")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(classes.select("doc_id")).distinct()
@@ -199,10 +203,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                    .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"),
                         F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")), "kinds")
     classes = components(near_duplicate_links(docs, kinds, size, percent))
-    named = (kinds.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    named = (kinds.join(classes.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id", "left")
              .where("copies > 1 or component is not null")
              .select("print", F.coalesce("component", "doc_id").alias("component")))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))
-    return (join_hot(every.select("doc_id", "n_shingles", "print"), named, "print", spread="doc_id")
+    return (join_hot(every.select("doc_id", "n_shingles", "print"), named.hint("merge"), "print", spread="doc_id")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))

@@ -14,8 +14,9 @@ from pricelab.llm.frequent_lines import apply_line_rules
 from pricelab.llm.hidden_markov import STATES, score_texts, sequence_log10, start_model
 from pricelab.llm.licences import find_licences
 from pricelab.llm.line_quality import fit_line_model, score_quality
-from pricelab.llm.near_duplicates import near_duplicates
+from pricelab.llm.near_duplicates import _postings, near_duplicates
 from pricelab.llm.surrogates import replace_personal_data
+from pricelab.llm.text import stored
 from pricelab.llm.toxicity import fit_examples, score_toxicity
 from pricelab.llm.warc import read_archives, write_archives
 from pricelab.session import fresh_dir
@@ -39,6 +40,13 @@ def test_near_copies_share_the_smallest_id(docs):
     assert all(kept == (i == component) for i, (component, kept) in got.items())
 
 
+def test_postings_are_not_broadcast(spark):
+    kinds = stored(spark.createDataFrame([(i, 9, [5] * 32) for i in range(3)], "doc_id long, n_shingles long, signature array<int>"), "kinds")
+    postings = _postings(kinds)
+    assert "Broadcast" not in postings._jdf.queryExecution().executedPlan().toString()
+    assert {(r.doc_id, r.n) for r in postings.collect()} == {(0, 3), (1, 3), (2, 3)}
+
+
 def test_copies_of_a_text_in_the_middle_are_one_class(spark):
     texts = []
     for _ in range(60):
