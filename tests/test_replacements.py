@@ -9,7 +9,7 @@ from pricelab import jobs, session
 from pricelab.operators.regression import least_squares
 from pricelab.plans.corrections import correct_prices
 from pricelab.plans.matrix import design_matrix
-from pricelab.plans.storage import refresh_design_matrix
+from pricelab.plans.storage import refresh_design_matrix, refreshed_matrix, save_design_matrix
 from pricelab.schemas import PRICE_SCHEMA
 from pricelab.sources import tables
 from tests.frames import data_dir, same_rows
@@ -87,6 +87,15 @@ def test_refresh_equals_a_rebuild(spark):
     assert same_rows(third, want, rel=0, abs_=0) is None
 
 
+def test_a_refresh_does_not_shuffle_the_saved_matrix(spark):
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(60)]
+    bars = spark.createDataFrame([_bar(s, d, 5.0) for s in ("SPY", "A") for d in days], PRICE_SCHEMA)
+    saved = save_design_matrix(design_matrix(bars), session.fresh_dir(spark, "test-matrix"))
+    new = spark.createDataFrame([_bar("A", days[-1] + dt.timedelta(days=1), 6.0)], PRICE_SCHEMA)
+    plan = refreshed_matrix(saved, bars, new)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_least_squares_equals_a_direct_solution(spark):
     bars = jobs.table_scan(spark, data_dir("sf0.001")).dropDuplicates(["symbol", "date"]).toPandas()
     got = least_squares(spark.createDataFrame(bars), ["symbol"], "close", ["open", "high", "low"], (True, False)).toPandas()
