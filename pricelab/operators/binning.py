@@ -63,8 +63,30 @@ def feature_bins(rows: DataFrame, keys: Sequence[str], features: Sequence[str],
     return per_series(rows, keys, features, run, "date date, label double, value double, bin int", ("date", "label"))
 
 
+def feature_bin_summary(rows: DataFrame, keys: Sequence[str], features: Sequence[str], k: int = WOE_BINS) -> DataFrame:
+    """:func:`bin_summary` of :func:`feature_bins`, counted where the bins are found, so only bins leave the task."""
+    def run(series: pa.Table, values: np.ndarray) -> dict:
+        by_date = np.argsort(series["date"].cast(pa.int32()).to_numpy(), kind="stable")
+        values, (q, r) = values[:, by_date], divmod(series.num_rows, k)
+        size = np.array([q + 1] * r + [q] * (k - r if q else 0))
+        last = size.cumsum() - 1
+        first = last - size + 1
+        ranked = np.argsort(values, axis=1, kind="stable")
+        values, label = np.take_along_axis(values, ranked, axis=1), series["label"].to_numpy()[by_date][ranked]
+        bi, gi = (np.add.reduceat(label == of, first, axis=1, dtype=np.int64).ravel() for of in (0.0, 1.0))
+        return {"bin": np.tile(np.arange(1, len(size) + 1, dtype=np.int32), len(values)), "min": values[:, first].ravel(),
+                "max": values[:, last].ravel(), "size": np.tile(size, len(values)), "bi": bi, "gi": gi}
+
+    return per_series(rows, keys, features, run, "bin int, min double, max double, size long, bi long, gi long", ("date", "label"))
+
+
 def bin_summary(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per bin: min, max, size and the counts of label 0.0 (``bi``) and 1.0 (``gi``)."""
+    """Per bin: min, max, size and the counts of label 0.0 (``bi``) and 1.0 (``gi``).
+
+    Bins that are summarised already (see :func:`feature_bin_summary`) are returned as they are.
+    """
+    if "size" in binned.columns:
+        return binned
     return (binned.groupBy(*keys, "bin")
             .agg(F.min("value").alias("min"), F.max("value").alias("max"),
                  F.count(F.lit(1)).alias("size"),

@@ -51,6 +51,13 @@ def test_feature_screens_work_on_one_row_per_bar(spark):
     assert "Window" not in _plan(jobs.feature_sweep(spark, d))
 
 
+def test_bins_are_counted_where_they_are_found(spark):
+    d = data_dir("sf0.001")
+    for job in (jobs.bin_stats, jobs.bin_class_counts, jobs.woe_table, jobs.woe_linear_fit, jobs.feature_linearity, jobs.woe_screen_panel):
+        above = _plan(job(spark, d)).split("FlatMapGroupsInArrow")[0]
+        assert "value#" not in above, job.__name__
+
+
 def test_expected_days_are_dealt_out_before_they_are_listed(spark):
     assert "REPARTITION_BY_NUM" in _plan(jobs.backfill_plan(spark, data_dir("sf0.001")))
 
@@ -62,6 +69,8 @@ def test_features_of_a_series_are_screened_as_in_long_form(spark):
     long, keys = matrix.unpivot_features(rows, ["a", "b"]), ("symbol", "feature")
     columns = ["symbol", "feature", "date", "bin"]
     pairs = [(binning.feature_bins(rows, ["symbol"], ["a", "b"]).select(columns), binning.equal_frequency_bins(long, keys).select(columns)),
+             *[(binning.feature_bin_summary(rows, ["symbol"], ["a", "b"], k),
+                binning.bin_summary(binning.equal_frequency_bins(long, keys, k), keys)) for k in (20, 50)],
              (curves.feature_roc_areas(rows, ["symbol"], ["a", "b"]), curves.roc_areas(long.withColumnRenamed("value", "score"), keys)),
              (binning.feature_bin_uppers(rows, ["symbol"], ["a", "b"]), binning.approx_bin_uppers(long, keys))]
     for got, want in pairs:
