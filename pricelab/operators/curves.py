@@ -90,23 +90,30 @@ def roc_areas(scored: DataFrame, keys: Sequence[str], score: str = "score",
     return a.select(*keys, F.when((F.col("P") > 0) & (F.col("N") > 0), auc).alias("roc_auc"), "P", "N")
 
 
+ROC_COLUMNS = "roc_auc double, P long, N long"
+
+
+def series_roc_areas(label: np.ndarray, values: np.ndarray) -> dict:
+    """:func:`roc_areas` of one series for each line of scores in ``values``, as arrays of :data:`ROC_COLUMNS`."""
+    up, down = label == 1.0, label == 0.0
+    p, n, areas = int(up.sum()), int(down.sum()), []
+    for scores in values:
+        at = np.unique(scores, return_inverse=True)[1]
+        pos, neg = (np.bincount(at[rows], minlength=at.max() + 1) for rows in (up, down))
+        fp = neg[::-1].cumsum()[::-1]
+        areas.append(1.0 - (int(pos @ fp) - int(pos @ neg) / 2.0) / (float(p) * float(n)) if p and n else None)
+    return {"roc_auc": pa.array(areas, pa.float64()), "P": np.full(len(values), p), "N": np.full(len(values), n)}
+
+
 def feature_roc_areas(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
     """:func:`roc_areas` of every feature of each series as a score, from rows with a column per feature.
 
     Gives (keys, feature, roc_auc, P, N). The features hold no nulls.
     """
     def run(series: pa.Table, values: np.ndarray) -> dict:
-        label = series["label"].to_numpy()
-        up, down = label == 1.0, label == 0.0
-        p, n, areas = int(up.sum()), int(down.sum()), []
-        for scores in values:
-            at = np.unique(scores, return_inverse=True)[1]
-            pos, neg = (np.bincount(at[rows], minlength=at.max() + 1) for rows in (up, down))
-            fp = neg[::-1].cumsum()[::-1]
-            areas.append(1.0 - (int(pos @ fp) - int(pos @ neg) / 2.0) / (float(p) * float(n)) if p and n else None)
-        return {"roc_auc": pa.array(areas, pa.float64()), "P": np.full(len(values), p), "N": np.full(len(values), n)}
-
-    return per_series(rows, keys, features, run, "roc_auc double, P long, N long", ("label",))
+        return series_roc_areas(series["label"].to_numpy(), values)
+
+    return per_series(rows, keys, features, run, ROC_COLUMNS, ("label",))
 
 
 def thinned_roc_auc(scored: DataFrame, keys: Sequence[str], max_points: int = ROC_MAX_POINTS,

@@ -2,12 +2,14 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pricelab.functions.guarded import all_numbers
 from pricelab.operators import curves
 from pricelab.operators.fitting import fit_per_group
+from pricelab.operators.series import security_features
 from pricelab.plans import custom, forecast, matrix, models, screen, splits
 from pricelab.plans.features import Feature
 from pricelab.schemas import PRICE_SCHEMA
@@ -87,6 +89,24 @@ def test_a_screened_pair_equals_its_own_design_matrix(bars):
         assert {r.feature: (pytest.approx(r.roc_auc, abs=1e-9), r.positives) for r in got} == want
 
 
+def test_a_pair_has_the_features_of_the_column_functions(spark):
+    # Made-up prices: days without one, zeros, a NaN and a series shorter than most windows.
+    prices = {i: [0.1 * (i % 7), float("nan")][i == 40] for i in range(60) if i % 11 and i not in (5, 6)}
+    for size in (60, 4):
+        known = {i: v for i, v in prices.items() if i < size}
+        rows = spark.createDataFrame([("X", i, known.get(i)) for i in range(size)], "symbol string, date int, sec_open double")
+        names = feature_names("sec", WINDOWS)
+        want = security_features(rows, "sec_open").orderBy("date").select(*names).toPandas().to_numpy(float)[list(known)]
+        got = screen.slot_features(np.array(list(known)), np.array(list(known.values())), WINDOWS)
+        np.testing.assert_array_equal(got.T, want)
+
+
+def test_scores_are_rounded_as_spark_rounds(spark):
+    values = [0.1234567885, 0.1234567895, -0.1234567885, 1.0000000005, 2.5e-10, 5e-10, 4194304.123456789, 1e22, 1e300, -0.0, 1 / 3, float("inf")]
+    want = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v double").select(F.round("v", 9)).collect()]
+    assert screen.round_half_up(np.array(values), 9).tolist() == want
+
+
 def test_values_unseen_in_training_are_all_zeros(spark):
     rows = spark.createDataFrame([(1, "train", "b"), (1, "train", "b"), (1, "train", "c"), (1, "train", "a"), (1, "train", None),
                                   (1, "test", "d"), (1, "test", "a"), (2, "test", "a")], "spec_id long, split string, day string")

@@ -51,6 +51,11 @@ def test_feature_screens_work_on_one_row_per_bar(spark):
     assert "Window" not in _plan(jobs.feature_sweep(spark, d))
 
 
+def test_the_features_of_a_screened_pair_stay_in_its_task(spark):
+    plan = _plan(jobs.security_screen(spark, data_dir("sf0.001")))
+    assert "open_sma" not in plan and "REPARTITION_BY_NUM" in plan
+
+
 def test_bins_are_counted_where_they_are_found(spark):
     d = data_dir("sf0.001")
     for job in (jobs.bin_stats, jobs.bin_class_counts, jobs.woe_table, jobs.woe_linear_fit, jobs.feature_linearity, jobs.woe_screen_panel):
