@@ -6,19 +6,18 @@ from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelab.functions.guarded import all_numbers
-from pricelab.operators.fitting import logistic_newton
+from pricelab.operators.fitting import logistic_newton, pooled_newton
 from pricelab.operators.series import attach_security_price, label_columns, security_features, series_window
-from pricelab.plans.models import pooled_logistic
-from pricelab.session import cut_lineage, ship_package
+from pricelab.session import ship_package, stored_rows
 from pricelab.settings import HORIZON, SECURITY, WINDOWS, feature_names
 
 BACKTEST_SCHEMA = ("symbol string, year int, train_rows long, test_rows long, test_ups long, "
                    "train_loss double, roc_auc double, accuracy double")
+POOLED_MODEL_SCHEMA = "terms array<string>, coefficients array<double>, intercept double"
 
 
 def _label():
@@ -91,30 +90,31 @@ def labelled_features(bars: DataFrame, security: str = SECURITY, horizon: int =
     return rows.select("symbol", "date", _label().alias("label"), *names)
 
 
-def store_pipeline(model: PipelineModel, path: str) -> None:
-    """Store a fitted pipeline, replacing the one stored there before."""
-    model.write().overwrite().save(path)
-
-
-def load_pipeline(path: str) -> PipelineModel:
-    """Read a stored pipeline; a missing one is an error."""
-    return PipelineModel.load(path)
-
-
 def train_pooled(rows: DataFrame, features: list[str], path: str, max_iter: int = 100) -> None:
-    """Fit one logistic model on all labelled rows together and store it."""
-    store_pipeline(pooled_logistic(rows.where(F.col("label").isNotNull()), features, max_iter=max_iter), path)
+    """Fit one logistic model on all labelled rows together and store it, replacing the one stored there before.
+
+    ``rows`` is read once a pass of the fit.
+    """
+    intercept, coefficients = pooled_newton(rows.where(F.col("label").isNotNull()), features, max_iter=max_iter)
+    model = rows.sparkSession.createDataFrame([(features, coefficients.tolist(), intercept)], POOLED_MODEL_SCHEMA)
+    model.coalesce(1).write.mode("overwrite").parquet(path)
 
 
 def score_pooled(rows: DataFrame, path: str) -> DataFrame:
-    """Score rows with the pooled model stored at ``path``: its probability of label 1, and 1.0 above one half."""
-    scored = load_pipeline(path).transform(rows)
-    return scored.select("symbol", "date", "label", F.col("prediction").alias("probability"),
-                         F.when(F.col("prediction") > 0.5, 1.0).otherwise(0.0).alias("prediction"))
+    """Score rows with the pooled model stored at ``path``: its probability of label 1, and 1.0 above one half.
+
+    A missing model is an error.
+    """
+    model = rows.sparkSession.read.parquet(path).first()
+    margin = F.lit(model.intercept)
+    for term, coefficient in zip(model.terms, model.coefficients):
+        margin = margin + F.col(term) * F.lit(coefficient)
+    scored = rows.select("symbol", "date", "label", (1.0 / (1.0 + F.exp(-margin))).alias("probability"))
+    return scored.withColumn("prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0))
 
 
 def pooled_forecast(spark: SparkSession, bars: DataFrame, path: str, security: str = SECURITY) -> DataFrame:
     """Train the pooled model on all labelled bars, store it at ``path`` and score every bar with it."""
-    rows = cut_lineage(labelled_features(bars, security))
+    rows = stored_rows(labelled_features(bars, security))
     train_pooled(rows, feature_names(security, WINDOWS), path)
     return score_pooled(rows, path)

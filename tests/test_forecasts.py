@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelab.functions.guarded import all_numbers
-from pricelab.operators import curves
+from pricelab.operators import curves, fitting
 from pricelab.operators.fitting import fit_per_group
 from pricelab.operators.series import security_features
 from pricelab.plans import custom, forecast, matrix, models, screen, splits
@@ -79,6 +79,20 @@ def test_the_pooled_model_scores_the_newest_bars(spark, bars, tmp_path):
         assert own.sort_values("date")["label"].isna().tolist() == [False] * (len(own) - 14) + [True] * 14
 
 
+def test_a_pooled_fit_needs_few_passes_over_rows_in_many_tasks(spark, monkeypatch):
+    # Made-up inputs on very different levels; the third is the sum of the others.
+    rng = np.random.default_rng(3)
+    x = np.column_stack([rng.normal(300, 5, 900), rng.normal(0, 0.01, 900)])
+    x, y = np.column_stack([x, x.sum(axis=1)]), (rng.random(900) < 1 / (1 + np.exp(300 - x[:, 0]))).astype(float)
+    rows = spark.createDataFrame(np.column_stack([y, x]).tolist(), "label double, a double, b double, c double").repartition(7).cache()
+    passes, summed = [], fitting._summed
+    monkeypatch.setattr(fitting, "_summed", lambda *given: passes.append(1) or summed(*given))
+    intercept, weights = fitting.pooled_newton(rows, ["a", "b", "c"])
+    m = intercept + x @ weights
+    assert np.mean(np.logaddexp(0, m) - y * m) == pytest.approx(fitting.logistic_newton(x, y)[2][-1], abs=1e-8)
+    assert len(passes) <= 10
+
+
 def test_a_screened_pair_equals_its_own_design_matrix(bars):
     names = feature_names(SECOND, WINDOWS)
     rows = matrix.design_matrix(bars, SECOND).where(F.col("symbol") == FIRST).where(all_numbers(names))
